@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.extract import parse_pages
 from ..profiles import HOSTS, Hosts
-from ..sources.captures import current_keys, usable
+from ..sources.captures import usable
 
 
 def current_usable(
@@ -24,7 +24,11 @@ def current_usable(
     those URLs. The limit is applied to the narrow current-capture keys, so
     the body scan is joined on ``page_id`` only and stays evenly spread.
     """
-    keys = current_keys(captures).where("usable").select("url", "page_id")
+    # The current capture is chosen without reading bodies; usability is then
+    # tested on the body scan, so a URL whose current capture failed drops out.
+    keys = captures.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c")).select(
+        "url", F.col("c.page_id").alias("page_id")
+    )
     if only_urls is not None:
         keys = keys.join(only_urls.select("url").distinct(), "url", "left_semi")
     bodies = captures.where(usable()).select("page_id", "url", "fetched_at", "html", *columns)
