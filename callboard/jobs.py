@@ -17,6 +17,8 @@ from .plans import insights as I
 from .plans import listings as L
 from .plans import springer as S
 from .sources import seeds
+from .streaming import captures as SC
+from .streaming import reports as SR
 from .sources.tables import read_table
 
 
@@ -370,3 +372,36 @@ def wiley_volume_issue(spark: SparkSession, base: str) -> DataFrame:
 def quarantined_cards(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return I.quarantined_cards(t.watchlist, t.searches, t.listings, t.snapshots)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def _stream_path(base: str, name: str) -> str:
+    # A glob, so that the file-stream source also accepts a single-file table.
+    return f"{base.rstrip('/')}/{name}.parquet*"
+
+
+def stream_capture_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return SC.stream_capture_dedup(spark, _stream_path(base, "snapshots"))
+
+
+def incremental_capture_load(spark: SparkSession, base: str) -> DataFrame:
+    return SC.incremental_capture_load(spark, _stream_path(base, "snapshots"))
+
+
+def stream_hourly_fetch_failures(spark: SparkSession, base: str) -> DataFrame:
+    return SC.stream_hourly_fetch_failures(spark, _stream_path(base, "snapshots"))
+
+
+def stream_new_cfp_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return SC.stream_new_cfp_alerts(spark, _stream_path(base, "snapshots"))
+
+
+def stream_hot_page_changes(spark: SparkSession, base: str) -> DataFrame:
+    return SC.stream_hot_page_changes(spark, _stream_path(base, "snapshots"))
+
+
+def stream_watchlist_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return SR.stream_watchlist_report(spark, t.watchlist, _stream_path(base, "snapshots"))

@@ -63,6 +63,14 @@ def springer_home_cards(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame
     return explode_cards(homes, "cards").select("url", "card_pos", "journal", *_card_columns())
 
 
+def matching_home_cards(homes: DataFrame) -> DataFrame:
+    """Keyword-matching cards of parsed journal homes: ``url, card_pos, journal, title, href, teaser``."""
+    cards = explode_cards(homes.select("url", "doc.journal", "doc.cards"), "cards").select(
+        "url", "card_pos", "journal", *_card_columns()
+    )
+    return cards.where(is_cfp_title("title"))
+
+
 def seed_home_cards(watchlist: DataFrame, snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """Matching cards of the seed pages, once per page: ``url, card_pos, journal, title, href, teaser``.
 
@@ -71,16 +79,12 @@ def seed_home_cards(watchlist: DataFrame, snapshots: DataFrame, hosts: Hosts = H
     section whose title holds a call keyword.
     """
     seeds = seed_scan(watchlist)
-    homes = parsed(snapshots, "sprhub_home", only_urls=seeds).select("url", "doc.journal", "doc.cards")
-    cards = explode_cards(homes, "cards").select("url", "card_pos", "journal", *_card_columns())
-    return cards.where(is_cfp_title("title"))
+    return matching_home_cards(parsed(snapshots, "sprhub_home", only_urls=seeds))
 
 
-def springer_seed_cfps_cards(watchlist: DataFrame, snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
-    """Report rows per seed line before quarantine, with ``has_href`` and ``url``."""
+def seed_report_rows(cards: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
+    """Report columns of matching home cards (per page), with ``url`` and ``has_href``."""
     labels = LABELS["springer_seed_cfps"]
-    seeds = seed_scan(watchlist)
-    cards = seed_home_cards(watchlist, snapshots, hosts)
     dl = deadline_after_marker(F.col("teaser"), SEED_DEADLINE_MARKERS, gate=SEED_DEADLINE_GATE)
     status = dl["status"]
     deadline = (
@@ -88,7 +92,7 @@ def springer_seed_cfps_cards(watchlist: DataFrame, snapshots: DataFrame, hosts:
         .when(status == "no_marker", F.lit(labels["deadline"][0]))
         .otherwise(F.lit(labels["deadline"][1]))
     )
-    rows = cards.select(
+    return cards.select(
         "url",
         "card_pos",
         F.coalesce("journal", F.lit(labels["journal"][0])).alias("journal"),
@@ -98,6 +102,12 @@ def springer_seed_cfps_cards(watchlist: DataFrame, snapshots: DataFrame, hosts:
         status.alias("deadline_status"),
         F.col("href").isNotNull().alias("has_href"),
     )
+
+
+def springer_seed_cfps_cards(watchlist: DataFrame, snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
+    """Report rows per seed line before quarantine, with ``has_href`` and ``url``."""
+    seeds = seed_scan(watchlist)
+    rows = seed_report_rows(seed_home_cards(watchlist, snapshots, hosts), hosts)
     return seeds.join(rows, "url", "inner")
 
 
