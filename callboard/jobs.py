@@ -14,6 +14,7 @@ from .plans import catalog as K
 from .plans import combined as M
 from .plans import crawl as W
 from .plans import insights as I
+from .plans import learning as G
 from .plans import listings as L
 from .plans import springer as S
 from .sources import seeds
@@ -405,3 +406,19 @@ def stream_hot_page_changes(spark: SparkSession, base: str) -> DataFrame:
 def stream_watchlist_report(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return SR.stream_watchlist_report(spark, t.watchlist, _stream_path(base, "snapshots"))
+
+
+# --- learned helpers ------------------------------------------------------------------
+
+
+def cfp_title_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return G.cfp_title_classifier(Inputs(spark, base).snapshots)
+
+
+def deadline_span_tagger(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return G.deadline_span_tagger(t.snapshots, t.listings)
+
+
+def journal_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return G.journal_topic_clusters(_all_cfps(Inputs(spark, base)))
