@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of queries that need no HTML parsing.
+"""SQL (DuckDB dialect) stating the results of queries that need no HTML parsing.
 
 Each statement reads the input tables as views of the same names; the tests
 compare the Spark jobs with them.

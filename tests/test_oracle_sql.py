@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL of the queries that SQL can state, on the small tables."""
+"""Spark jobs against SQL statements of their expected results, on the small tables."""
 
 import duckdb
 import pytest
@@ -19,7 +19,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_expected_sql(spark, data_dir, name, scale):
     base = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
