@@ -62,7 +62,7 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     total = np.zeros(len(h), np.uint64)
     for k in range(SHINGLE):
         part = np.zeros(len(h), np.uint64)
-        part[: len(h) - k] = h[k:]
+        part[: max(len(h) - k, 0)] = h[k:]
         total = total * factor + np.where(left > k, part, np.uint64(0))
     # Only a text's first word may begin a shorter shingle.
     whole = (left >= SHINGLE) | (np.arange(len(h)) == np.repeat(first[:-1], np.diff(first)))

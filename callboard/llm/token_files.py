@@ -161,8 +161,9 @@ def read_records(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class TextEncoder:
     """Ids by the tokenizers library, as little-endian unsigned 32-bit integers.
 
-    With ``by_word`` the tokenizer must drop white space: texts are then cut
-    at spaces and line ends and each distinct cut is encoded once.
+    With ``by_word`` the tokenizer must drop white space and part letters from
+    punctuation: texts are then cut at spaces and line ends, commas and full
+    stops are cut off words, and each distinct cut is encoded once.
     """
 
     def __init__(self, tokenizer: str, by_word: bool):
@@ -170,7 +171,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.own, self.by_word = Tokenizer.from_str(tokenizer), by_word
-        self.known = Memo(self.encode_all)
+        self.known = Memo(self.encode_all, 1_000_000)
 
     def encode_all(self, text: str) -> bytes:
         return np.array(self.own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -181,13 +182,17 @@ class TextEncoder:
         if not self.by_word:
             return [self.encode_all(t) + end for t in texts]
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        # New words go to the library together, which is faster than one by one.
-        fresh = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(fresh) > self.known.limit:
+        cuts = set().union(*words)
+        if len(self.known) + len(cuts) > self.known.limit:
             self.known.clear()
-            fresh = list(set().union(*words))
-        for word, found in zip(fresh, self.own.encode_batch_fast(fresh, add_special_tokens=False)):
+        fresh = cuts - self.known.keys()
+        marked = [w for w in fresh if w[-1:] in (",", ".") and w[-2:-1].isalpha()]
+        # New words go to the library together, which is faster than one by one.
+        plain = list((fresh.difference(marked) | {w[:-1] for w in marked} | {",", "."}) - self.known.keys())
+        for word, found in zip(plain, self.own.encode_batch_fast(plain, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, w)) + end for w in words]
 
 
