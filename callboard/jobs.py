@@ -8,7 +8,9 @@ and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .operators.materialize import materialize
 from .plans import captures as C
 from .plans import catalog as K
 from .plans import combined as M
@@ -17,7 +19,9 @@ from .plans import insights as I
 from .plans import learning as G
 from .plans import listings as L
 from .plans import springer as S
+from .session import checkpoint_dir
 from .sources import seeds
+from .sources.publish import publish_table, read_published
 from .streaming import captures as SC
 from .streaming import reports as SR
 from .sources.tables import read_table
@@ -39,6 +43,16 @@ class Inputs:
         return self._cache[name]
 
 
+def _published(spark: SparkSession, table: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``table`` as the newest version of a published table and return that version, columns in order."""
+    path = f"{checkpoint_dir(spark)}/callboard/{name}"
+    if partition_by:
+        # A few files per partition value, however many tasks there are.
+        table = table.repartition(*partition_by, F.pmod(F.col("page_id"), F.lit(8)))
+    version = publish_table(table, path, partition_by)
+    return read_published(spark, path, version).select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
+
+
 # --- sources -----------------------------------------------------------------
 
 
@@ -52,7 +66,9 @@ def search_frontier(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
-    return C.snapshot_ingest(t.snapshots, t.listings)
+    clean = _published(spark, C.snapshot_ingest(t.snapshots, t.listings), "clean-captures", ("host",))
+    _published(spark, C.ingest_quarantine(t.snapshots, t.listings), "bad-captures")
+    return clean
 
 
 def current_captures(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +76,7 @@ def current_captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_pages_materialize(spark: SparkSession, base: str) -> DataFrame:
-    return C.current_pages_table(Inputs(spark, base).snapshots)
+    return _published(spark, C.current_pages_table(Inputs(spark, base).snapshots), "current-pages", ("host",))
 
 
 def seed_page_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -172,23 +188,16 @@ def deadline_dates(spark: SparkSession, base: str) -> DataFrame:
     return M.deadline_dates_from(_all_cfps(Inputs(spark, base)))
 
 
-def _cfps_and_dates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    from .operators.materialize import materialize
-
-    cfps = materialize(_all_cfps(Inputs(spark, base)), "all-cfps")
-    return cfps, M.deadline_dates_from(cfps)
-
-
 def upcoming_deadlines(spark: SparkSession, base: str) -> DataFrame:
-    return M.upcoming_deadlines_from(*_cfps_and_dates(spark, base))
+    return M.upcoming_deadlines_from(_all_cfps(Inputs(spark, base)))
 
 
 def cfps_per_journal(spark: SparkSession, base: str) -> DataFrame:
-    return M.cfps_per_journal_from(*_cfps_and_dates(spark, base))
+    return M.cfps_per_journal_from(_all_cfps(Inputs(spark, base)))
 
 
 def cfps_by_deadline_month(spark: SparkSession, base: str) -> DataFrame:
-    return M.cfps_by_deadline_month_from(*_cfps_and_dates(spark, base))
+    return M.cfps_by_deadline_month_from(_all_cfps(Inputs(spark, base)))
 
 
 def top_journals_by_cfps(spark: SparkSession, base: str) -> DataFrame:
@@ -292,7 +301,9 @@ def pending_listing_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def cfp_catalog_upsert(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
-    return K.cfp_catalog_upsert(t.cfp_catalog, t.searches, t.listings, t.snapshots)
+    merged = materialize(K.cfp_catalog_upsert(t.cfp_catalog, t.searches, t.listings, t.snapshots), "catalog-merge")
+    K.write_catalog(merged, f"{checkpoint_dir(spark)}/callboard/cfp-catalog")
+    return merged
 
 
 def new_cfps_since_catalog(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.materialize import materialize
 from ..functions.deadlines import deadline_date
 from ..functions.text import clean_text, normalize_title
 from ..profiles import LABELS
@@ -133,10 +134,18 @@ def deadline_dates_from(cfps: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_deadlines_from(cfps: DataFrame, dates: DataFrame, as_of: str = "2026-07-04", days: int = 60) -> DataFrame:
+def _dated(cfps: DataFrame) -> DataFrame:
+    """Calls with the date read from their own deadline text; no join, as many calls share a text.
+
+    The calls are written first, so that the date rules do not unfold inside
+    the plan of each report.
+    """
+    return materialize(cfps, "calls").withColumn("deadline_date", deadline_date(F.col("deadline")))
+
+
+def upcoming_deadlines_from(cfps: DataFrame, as_of: str = "2026-07-04", days: int = 60) -> DataFrame:
     start = F.to_date(F.lit(as_of))
-    joined = cfps.join(dates.select("deadline", "deadline_date"), "deadline")
-    return joined.where(
+    return _dated(cfps).where(
         (F.col("deadline_date") >= start) & (F.col("deadline_date") <= F.date_add(start, days))
     ).select(
         "source",
@@ -149,10 +158,9 @@ def upcoming_deadlines_from(cfps: DataFrame, dates: DataFrame, as_of: str = "202
     )
 
 
-def cfps_per_journal_from(cfps: DataFrame, dates: DataFrame) -> DataFrame:
+def cfps_per_journal_from(cfps: DataFrame) -> DataFrame:
     rows = cfps.where(F.col("journal").isNotNull()).withColumn("journal", clean_text("journal"))
-    dated = rows.join(dates.select("deadline", "deadline_date"), "deadline", "left")
-    return dated.groupBy("journal").agg(
+    return _dated(rows).groupBy("journal").agg(
         F.count("*").alias("call_rows"),
         F.count_distinct("link").alias("distinct_links"),
         F.array_sort(F.collect_set("source")).alias("sources"),
@@ -160,8 +168,8 @@ def cfps_per_journal_from(cfps: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def cfps_by_deadline_month_from(cfps: DataFrame, dates: DataFrame) -> DataFrame:
-    dated = cfps.join(dates.where("parsed").select("deadline", "deadline_date"), "deadline")
+def cfps_by_deadline_month_from(cfps: DataFrame) -> DataFrame:
+    dated = _dated(cfps).where(F.col("deadline_date").isNotNull())
     return dated.groupBy("source", F.trunc("deadline_date", "month").alias("month")).agg(
         F.count_distinct("link").alias("calls"), F.count("*").alias("call_rows")
     )

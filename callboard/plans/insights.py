@@ -9,6 +9,7 @@ from ..functions.times import utc
 
 from ..functions.deadlines import deadline_after_marker, deadline_date
 from ..functions.text import absolute_link, clean_text, is_cfp_title, url_origin
+from ..operators.components import connected_components
 from ..operators.extract import explode_cards
 from ..operators.materialize import materialize
 from ..profiles import CARD_DEADLINE_MARKERS, CFP_KEYWORDS, GUEST_EDITOR_MARKERS, HOSTS, Hosts
@@ -238,13 +239,9 @@ def cross_listed_updates(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFram
     )
 
 
-def joint_issue_groups(snapshots: DataFrame, hosts: Hosts = HOSTS, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of updates pages joined by shared update links.
+def joint_issue_groups(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
+    """Connected components of updates pages joined by shared update links, to any depth.
 
-    Label propagation over the page–link bipartite graph: every page and
-    every link starts with its own label, and each round gives every node the
-    smallest label among its neighbours, until no label changes. The result
-    of each round is written to the checkpoint folder, so lineage stays short.
     The smallest page URL of a component is its group id.
     """
     edges = materialize(
@@ -254,20 +251,10 @@ def joint_issue_groups(snapshots: DataFrame, hosts: Hosts = HOSTS, max_rounds: i
         .distinct(),
         "page-link-edges",
     )
-    labels = edges.groupBy("page").agg(F.lit(None).cast("string").alias("_")).select("page", F.col("page").alias("label"))
-    labels = materialize(labels, "labels-0")
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        link_label = edges.join(labels, "page").groupBy("link").agg(F.min("label").alias("label"))
-        proposed = edges.join(link_label, "link").groupBy("page").agg(F.min("label").alias("new"))
-        updated = labels.join(proposed, "page", "left").select(
-            "page", F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("moved")
-        )
-        updated = materialize(updated, f"labels-{rounds}")
-        labels = updated.select("page", "label")
-        if updated.where("moved").isEmpty():
-            break
+    # Pages sort before links, so a component is named after a page.
+    sides = edges.select(F.concat(F.lit("0"), "page").alias("a"), F.concat(F.lit("1"), "link").alias("b"))
+    found = connected_components(sides).where(F.col("node").startswith("0"))
+    labels = materialize(found.select(F.substr("node", F.lit(2)).alias("page"), F.substr("component", F.lit(2)).alias("label")), "labels")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     per_link = edges.join(labels, "page").groupBy("label", "link").agg(F.count("*").alias("n"))
     shared = per_link.where(F.col("n") >= 2).groupBy("label").agg(F.count("*").alias("shared_links"))

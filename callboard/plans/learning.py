@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.deadlines import DATE_FORMS, deadline_after_marker, deadline_date
-from ..functions.text import is_cfp_title
+from ..functions.text import absolute_link, is_cfp_title
 from ..operators.materialize import materialize
 from ..profiles import CARD_DEADLINE_MARKERS, DETAIL_DEADLINE_MARKERS, HOSTS, Hosts
 from . import springer as S
@@ -50,7 +50,7 @@ def labelled_update_titles(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFr
         .select("url", "card_pos", "title", "link", "is_cfp")
         .unionByName(
             S.springer_home_cards(snapshots, hosts).select(
-                "url", "card_pos", "title", F.concat(F.lit(hosts.sprhub), F.col("href")).alias("link"),
+                "url", "card_pos", "title", absolute_link("href", hosts.sprhub).alias("link"),
                 is_cfp_title("title").alias("is_cfp"),
             )
         )
@@ -178,7 +178,7 @@ def journal_topic_clusters(cfps: DataFrame, k: int = 8, top_terms: int = 6) -> D
         "journal-docs",
     )
     tok = RegexTokenizer(inputCol="text", outputCol="tok", pattern=r"[^\p{L}\p{N}]+", toLowercase=True, minTokenLength=3)
-    cv = CountVectorizer(inputCol="tok", outputCol="tf", vocabSize=4000, minDF=2.0)
+    cv = CountVectorizer(inputCol="tok", outputCol="tf", vocabSize=2**31 - 1, minDF=1.0)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features")
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED)

@@ -60,7 +60,8 @@ def _card_columns(prefix: str = "card") -> list:
 def springer_home_cards(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """Every card of the first updates section of each current journal home page, unfiltered."""
     homes = sprhub_home_pages(snapshots, hosts).select("url", "doc.journal", "doc.cards")
-    return explode_cards(homes, "cards").select("url", "card_pos", "journal", *_card_columns())
+    cards = explode_cards(homes, "cards").select("url", "card_pos", "journal", *_card_columns())
+    return cards.drop("has_anchor")
 
 
 def matching_home_cards(homes: DataFrame) -> DataFrame:
@@ -397,7 +398,6 @@ def springer_search_cfps(
     fetched = F.coalesce(F.col("fetched"), F.lit(False))
     deadline_status = (
         F.when(has_teaser, card_dl["status"])
-        .when(~fetched, F.lit("fetch_error"))
         .when(F.col("detail_deadline").isNotNull(), F.lit("ok"))
         .otherwise(F.lit("no_block"))
     )

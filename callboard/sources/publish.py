@@ -8,7 +8,6 @@ complete version in place, and a rerun simply publishes another one.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -24,7 +23,10 @@ def _fs(spark: SparkSession, path: str):
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``path``; return the version name."""
     spark = df.sparkSession
-    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    # Numbers rise with each version; the random part keeps writers apart
+    # that publish at the same moment.
+    newest = latest_version(spark, path)
+    version = f"{int(newest.split('-')[0]) + 1 if newest else 1:012d}-{uuid.uuid4().hex[:12]}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -44,11 +46,17 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return names[-1] if names else None
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest complete version of a published table."""
-    version = latest_version(spark, path)
+def read_published(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
+    """Read a version of a published table, the newest complete one by default."""
+    version = version or latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no published version under {path}")
     return spark.read.option("basePath", f"{path.rstrip('/')}/v={version}").parquet(
         f"{path.rstrip('/')}/v={version}"
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written at ``path`` yet."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)

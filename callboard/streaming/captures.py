@@ -30,6 +30,7 @@ from ..operators.ordered import with_previous
 from ..profiles import BDPRESS_POLLED_HOME, HOSTS, Hosts
 from ..session import checkpoint_dir, ship_package
 from ..sources.captures import usable
+from ..sources.publish import path_exists
 from ..sources.tables import SCHEMAS
 
 REPLAY_HORIZON = "1 hour"
@@ -188,11 +189,10 @@ def start_hourly_failures(stream: DataFrame, folder: str, available_now: bool =
     spark = stream.sparkSession
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        try:
+        prior_max = None
+        if path_exists(spark, f"{folder}/maxima"):
             prior = spark.read.parquet(f"{folder}/maxima").where(F.col("_batch") < batch_id)
             prior_max = prior.agg(F.max("max_t")).first()[0]
-        except Exception:
-            prior_max = None
         rows = _late_flags(batch.select("page_id", "url", "status", "html", "fetched_at"), F.lit(prior_max).cast("long"))
         rows = rows.select(
             url_origin("url").alias("host"),

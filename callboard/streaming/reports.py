@@ -40,8 +40,9 @@ def start_watchlist_report(
         docs = pages.where("usable").select("url", page_udf("sprhub_home")(F.col("html")).alias("doc"))
         rows = seed_report_rows(matching_home_cards(docs), hosts).where("has_href").drop("has_href")
         touched = pages.select("url", F.lit(batch_id).alias("_batch"))
-        touched.write.mode("append").parquet(f"{folder}/touched")
+        # Rows first: a stop in between leaves the page's earlier rows in force.
         rows.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(f"{folder}/rows")
+        touched.write.mode("append").parquet(f"{folder}/touched")
 
     writer = (
         newest.writeStream.outputMode("update")
@@ -56,10 +57,7 @@ def watchlist_report_table(spark: SparkSession, watchlist: DataFrame, folder: st
     """Current report: per URL the rows of its latest batch, repeated for each of its seed lines."""
     touched = spark.read.parquet(f"{folder}/touched")
     latest = touched.groupBy("url").agg(F.max("_batch").alias("_batch"))
-    try:
-        rows = spark.read.parquet(f"{folder}/rows").dropDuplicates(["url", "card_pos", "_batch"])
-    except Exception:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+    rows = spark.read.parquet(f"{folder}/rows").dropDuplicates(["url", "card_pos", "_batch"])
     current = rows.join(latest, ["url", "_batch"])
     return seed_scan(watchlist).join(current, "url").select(*REPORT_COLUMNS)
 
