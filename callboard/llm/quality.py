@@ -290,11 +290,10 @@ def assess(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents that pass the fixed limits and the learned list, all columns as they came.
 
-    Only the labelled documents' statistics are gathered to learn the list;
-    the filter then runs in place, without moving any text.
+    Documents and statistics are written once and read again: Spark would
+    otherwise push the filter into the statistics and work them out anew for
+    every word.
     """
-    stats = with_statistics(documents.select("doc_id", "text"), "text").select("doc_id", "quality_stats")
-    rules = learn_rules(stats.join(labels.select("doc_id", "quality"), "doc_id"), "quality", **options)
-    return (
-        with_statistics(documents, "text").where(~fails_limits() & verdict(rules)).select(*[f"`{c}`" for c in documents.columns])
-    )
+    scored = materialize(with_statistics(documents, "text"), "quality-documents")
+    rules = learn_rules(scored.select("doc_id", "quality_stats").join(labels.select("doc_id", "quality"), "doc_id"), "quality", **options)
+    return scored.where(~fails_limits() & verdict(rules)).select(*[f"`{c}`" for c in documents.columns])
