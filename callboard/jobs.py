@@ -2,14 +2,18 @@
 
 The folder holds one Parquet table per input (``snapshots``, ``listings``,
 ``searches``, ``watchlist``, ``cfp_catalog``). Every job reads what it needs
-and returns a lazy DataFrame; nothing is collected to the driver.
+and returns a DataFrame; nothing is collected to the driver. The six layout
+reports also write their sheets.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.export import report_export, with_listing_order
 from .operators.materialize import materialize
 from .plans import captures as C
 from .plans import catalog as K
@@ -53,6 +57,18 @@ def _published(spark: SparkSession, table: DataFrame, name: str, partition_by: t
     return read_published(spark, path, version).select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
 
 
+def _reported(spark: SparkSession, report: DataFrame, name: str, listings: DataFrame | None = None) -> DataFrame:
+    """Write ``report`` as a sheet with its headers, in discovery order, and return its rows.
+
+    Each run writes a new sheet below ``<checkpoint folder>/callboard/reports``.
+    Reports on listing pages need ``listings`` for their order.
+    """
+    rows = materialize(report, name)
+    path = f"{checkpoint_dir(spark)}/callboard/reports/{name}-{uuid.uuid4().hex}"
+    report_export(rows if listings is None else with_listing_order(rows, listings), path, name)
+    return rows
+
+
 # --- sources -----------------------------------------------------------------
 
 
@@ -93,7 +109,7 @@ def springer_home_cards(spark: SparkSession, base: str) -> DataFrame:
 
 def springer_seed_cfps(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
-    return S.springer_seed_cfps(t.watchlist, t.snapshots)
+    return _reported(spark, S.springer_seed_cfps(t.watchlist, t.snapshots), "springer_seed_cfps")
 
 
 def springer_listing_journals(spark: SparkSession, base: str) -> DataFrame:
@@ -129,7 +145,7 @@ def first_seen_updates(spark: SparkSession, base: str) -> DataFrame:
 
 def springer_search_cfps(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
-    return S.springer_search_cfps(t.searches, t.listings, t.snapshots)
+    return _reported(spark, S.springer_search_cfps(t.searches, t.listings, t.snapshots), "springer_search_cfps")
 
 
 def teaser_deadlines(spark: SparkSession, base: str) -> DataFrame:
@@ -149,19 +165,21 @@ def elsevier_detail_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 def elsevier_cfps(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
-    return L.elsevier_cfps(t.listings, t.snapshots)
+    return _reported(spark, L.elsevier_cfps(t.listings, t.snapshots), "elsevier_cfps", t.listings)
 
 
 def ieee_cfps(spark: SparkSession, base: str) -> DataFrame:
-    return L.ieee_cfps(Inputs(spark, base).listings)
+    t = Inputs(spark, base)
+    return _reported(spark, L.ieee_cfps(t.listings), "ieee_cfps", t.listings)
 
 
 def wiley_issues(spark: SparkSession, base: str) -> DataFrame:
-    return L.wiley_issues(Inputs(spark, base).listings)
+    t = Inputs(spark, base)
+    return _reported(spark, L.wiley_issues(t.listings), "wiley_issues", t.listings)
 
 
 def bigdata_special_issues(spark: SparkSession, base: str) -> DataFrame:
-    return L.bigdata_special_issues(Inputs(spark, base).snapshots)
+    return _reported(spark, L.bigdata_special_issues(Inputs(spark, base).snapshots), "bigdata_special_issues")
 
 
 # --- across reports ------------------------------------------------------------

@@ -1,21 +1,21 @@
-"""Exporting a report with its sheet headers, in discovery order."""
+"""Exporting a report with its sheet headers, in discovery order, and reading it back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import REPORT_HEADERS
 
-# Discovery order of each report: seed or page, then card.
+# Discovery order of each report: seed or search page, then card.
 REPORT_ORDER: dict[str, tuple[str, ...]] = {
     "springer_seed_cfps": ("line_no", "card_pos"),
     "springer_search_cfps": ("search_id", "page_no", "journal_pos", "card_pos"),
-    "elsevier_cfps": ("page_id", "card_pos"),
-    "ieee_cfps": ("page_id", "card_pos"),
-    "wiley_issues": ("page_id", "card_pos"),
+    "elsevier_cfps": ("search_id", "page_no", "page_id", "card_pos"),
+    "ieee_cfps": ("search_id", "page_no", "page_id", "card_pos"),
+    "wiley_issues": ("search_id", "page_no", "page_id", "card_pos"),
     "bigdata_special_issues": ("url", "item_pos"),
 }
 
@@ -38,20 +38,34 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A text that looks like the null mark gets one more backslash in the file.
+_LIKE_NULL = r"^\\+N$"
+
+
+def with_listing_order(report: DataFrame, listings: DataFrame) -> DataFrame:
+    """``report`` plus the search and page number of each row's listing page, which its order needs."""
+    pages = listings.groupBy("page_id").agg(F.min(F.struct("search_id", "page_no")).alias("page"))
+    return report.join(pages, "page_id").select(*[report[c] for c in report.columns], "page.search_id", "page.page_no")
 
 
 def with_headers(df: DataFrame, report: str, order_by: Sequence[str] | None = None) -> DataFrame:
     """The report's columns renamed to its sheet headers, sorted in discovery order."""
-    order = list(order_by or REPORT_ORDER.get(report, ()))
-    if order:
-        df = df.orderBy(*order)
-    return df.select(*[F.col(c).alias(h) for c, h in REPORT_HEADERS[report]])
+    return df.orderBy(*(order_by or REPORT_ORDER[report])).select(*[F.col(c).alias(h) for c, h in REPORT_HEADERS[report]])
 
 
 def report_export(df: DataFrame, path: str, report: str, fmt: str = "csv", order_by: Sequence[str] | None = None) -> None:
     """Write a report with its headers, no index column, in discovery order."""
     out = with_headers(df, report, order_by)
     if fmt == "csv":
-        out.write.options(**CSV_WRITE_OPTIONS).csv(path)
+        marked = {h: F.when(F.col(h).rlike(_LIKE_NULL), F.concat(F.lit("\\"), h)).otherwise(F.col(h)) for h in out.columns}
+        out.withColumns(marked).write.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         out.write.format(fmt).save(path)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report written as CSV, with nulls, empty texts and white space as they were."""
+    sheet = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return sheet.withColumns(
+        {h: F.when(F.col(h).rlike(_LIKE_NULL), F.substring(h, 2, 2**31 - 1)).otherwise(F.col(h)) for h in sheet.columns}
+    )

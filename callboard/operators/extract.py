@@ -258,25 +258,32 @@ def onlinelib_listing_fields(root: Element) -> dict:
     return {"cards": out}
 
 
-ISSUE_ITEM = _struct(("title", S), ("has_href", B), ("href", S), ("deadline", S))
+ISSUE_LINK = _struct(("title", S), ("href", S))
+ISSUE_ITEM = _struct(("title", S), ("has_href", B), ("href", S), ("deadline", S), ("links", T.ArrayType(ISSUE_LINK)))
 BDPRESS_HOME = _struct(("has_section", B), ("items", T.ArrayType(ISSUE_ITEM)))
 
 
 def bdpress_home_fields(root: Element) -> dict:
-    """Journal home: paragraphs of the open-special-issues section that link an issue."""
+    """Journal home: paragraphs of the open-special-issues section that link an issue.
+
+    An item is named by its first external anchor; ``links`` holds every
+    external anchor of the paragraph that has an href.
+    """
     section = root.find(with_id(BDPRESS_SECTION_ID))
     items = []
     if section is not None:
         for para in section.find_all(tag_is("p")):
-            anchor = para.find(tag_with_class("a", "is-external"))
-            if anchor is None:
+            anchors = para.find_all(tag_with_class("a", "is-external"))
+            if not anchors:
                 continue
+            anchor = anchors[0]
             items.append(
                 {
                     "title": anchor.text(),
                     "has_href": "href" in anchor.attrs,
                     "href": anchor.get("href"),
                     "deadline": text_or_none(para.find(tag_is("em"))),
+                    "links": [{"title": a.text(), "href": a.get("href")} for a in anchors if a.get("href") is not None],
                 }
             )
     return {"has_section": section is not None, "items": items}

@@ -205,18 +205,20 @@ def page_change_events(snapshots: DataFrame) -> DataFrame:
 
 
 def bdpress_issue_sightings(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
-    """Every issue (linked item) on every successful bdpress journal-home capture."""
+    """Every issue link on every successful bdpress journal-home capture; an item can hold several."""
     caps = _usable_captures(snapshots.where(F.col("url").startswith(hosts.bdpress_home_prefix())))
     docs = parse_pages(caps.select("page_id", "url", "fetched_at", "html"), "bdpress_home")
     items = explode_cards(docs.select("page_id", "url", "fetched_at", "doc.items"), "items", "item_pos", "item")
-    return items.where("item.has_href").select(
+    kept = ("page_id", "url", "fetched_at", "item_pos", F.col("item.deadline").alias("deadline"))
+    return items.select(*kept, F.posexplode("item.links").alias("link_pos", "l")).select(
         "page_id",
         "url",
         "fetched_at",
         "item_pos",
-        F.col("item.href").alias("link"),
-        F.col("item.title").alias("title"),
-        F.col("item.deadline").alias("deadline"),
+        "link_pos",
+        F.col("l.href").alias("link"),
+        F.col("l.title").alias("title"),
+        "deadline",
     )
 
 
@@ -228,7 +230,8 @@ def hot_page_issue_history(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFr
         F.max("fetched_at").alias("last_seen_at"),
         F.count_distinct("page_id").alias("captures_seen"),
         F.max_by(
-            F.struct("title", "deadline"), F.struct("fetched_at", "page_id", (-F.col("item_pos")).alias("p"))
+            F.struct("title", "deadline"),
+            F.struct("fetched_at", "page_id", (-F.col("item_pos")).alias("p"), (-F.col("link_pos")).alias("q")),
         ).alias("latest"),
         F.count_distinct(deadline_date(F.col("deadline"))).alias("deadline_dates"),
     ).select(

@@ -238,7 +238,9 @@ def near_duplicate_titles_per_journal_from(cfps: DataFrame, threshold: float = 0
     exact Jaccard check on the full word sets follow.
     """
     rows = _normalized(cfps).where(F.col("journal").isNotNull()).withColumn("journal", clean_text("journal"))
-    per_link = rows.groupBy("journal", "link").agg(F.min("norm_title").alias("norm_title"))
+    # A link has one title, its smallest, in every journal that lists it.
+    per_link = rows.groupBy("link").agg(F.min("norm_title").alias("norm_title"), F.collect_set("journal").alias("journals"))
+    per_link = per_link.select(F.explode("journals").alias("journal"), "link", "norm_title")
     words = per_link.select(
         "journal", "link", F.array_distinct(title_words(F.col("norm_title"))).alias("words")
     ).withColumn("n", F.size("words")).where(F.col("n") > 0)

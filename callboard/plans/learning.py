@@ -25,12 +25,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.deadlines import DATE_FORMS, deadline_after_marker, deadline_date
+from ..functions.deadlines import DATE_FORMS, deadline_after_marker, deadline_date, deadline_from_blocks
 from ..functions.text import absolute_link, is_cfp_title
+from ..operators.extract import explode_cards
 from ..operators.materialize import materialize
 from ..profiles import CARD_DEADLINE_MARKERS, DETAIL_DEADLINE_MARKERS, HOSTS, Hosts
 from . import springer as S
-from .pages import sprhub_detail_pages
+from .pages import listing_pages, sprhub_detail_pages
 
 SEED = 42
 
@@ -100,12 +101,16 @@ def cfp_title_classifier(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFram
 # Deadline spans
 
 
-_ANY_DATE = "(" + "|".join(rx.replace("(?i)", "") for _, rx in DATE_FORMS) + ")"
-_CANDIDATE = r"(?is)([^.;:\n]{0,60}?[:\s]*)" + "(?i:" + _ANY_DATE + ")"
+_ANY_DATE = "(?i)" + "|".join(rx.replace("(?i)", "") for _, rx in DATE_FORMS)
 
 
-def _texts(snapshots: DataFrame, hosts: Hosts) -> DataFrame:
-    teasers = S.springer_update_cards(snapshots, hosts).where(F.col("teaser").isNotNull()).select(
+def _texts(snapshots: DataFrame, listings: DataFrame, hosts: Hosts) -> DataFrame:
+    """Card teasers, detail blocks and the text blocks of listed calls, each with the date the marker rules find."""
+    columns = ("url", "card_pos", "teaser")
+    cards = S.springer_update_cards(snapshots, hosts).select(*columns).unionByName(
+        S.springer_home_cards(snapshots, hosts).select(*columns)
+    )
+    teasers = cards.where(F.col("teaser").isNotNull()).select(
         F.concat_ws("#", "url", F.col("card_pos").cast("string")).alias("text_id"),
         F.lit("teaser").alias("kind"),
         F.col("teaser").alias("text"),
@@ -117,14 +122,25 @@ def _texts(snapshots: DataFrame, hosts: Hosts) -> DataFrame:
         F.col("doc.block").alias("text"),
         deadline_date(deadline_after_marker(F.col("doc.block"), DETAIL_DEADLINE_MARKERS)["deadline"]).alias("rule_date"),
     )
-    return teasers.unionByName(details)
+    pages = listing_pages(listings, hosts.scidirect, "scidirect_listing").select("url", "doc.cards")
+    listed = explode_cards(pages, "cards").select(
+        F.concat_ws("#", "url", F.col("card_pos").cast("string")).alias("text_id"),
+        F.lit("listing").alias("kind"),
+        F.array_join(F.col("card.blocks")["text"], "\n").alias("text"),
+        deadline_date(deadline_from_blocks(F.col("card.blocks"))).alias("rule_date"),
+    )
+    return teasers.unionByName(details).unionByName(listed)
 
 
-def deadline_candidates(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
-    """Every date written in teasers and detail blocks, with the words before it and a weak label."""
-    texts = _texts(snapshots, hosts)
-    ctx = F.regexp_extract_all("text", F.lit(_CANDIDATE), 1)
-    dates = F.regexp_extract_all("text", F.lit(_CANDIDATE), 2)
+def deadline_candidates(snapshots: DataFrame, listings: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
+    """Every date written in teasers, detail blocks and listed calls, with the words before it and a weak label.
+
+    The words before a date reach back to the previous date, line or sentence end.
+    """
+    texts = _texts(snapshots, listings, hosts)
+    last_part = lambda before: F.element_at(F.split(F.rtrim(before, F.lit(" \t\r\n\u00a0:")), r"[.;:\n]"), -1)
+    ctx = F.transform(F.split("text", _ANY_DATE), last_part)
+    dates = F.regexp_extract_all("text", F.lit(_ANY_DATE), F.lit(0))
     spans = texts.select(
         "text_id", "kind", "rule_date", F.posexplode(F.arrays_zip(ctx.alias("context"), dates.alias("span"))).alias("pos", "c")
     )
@@ -144,7 +160,7 @@ def deadline_span_tagger(snapshots: DataFrame, listings: DataFrame, hosts: Hosts
     texts, including wordings without a known marker. Output: ``text_id,
     kind, span, deadline_date, score, rule_date``.
     """
-    cand = materialize(deadline_candidates(snapshots, hosts), "deadline-candidates")
+    cand = materialize(deadline_candidates(snapshots, listings, hosts), "deadline-candidates")
     stages = _text_features("context", "c")
     vec = VectorAssembler(inputCols=["c_tf1", "c_tf2"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, standardization=False)

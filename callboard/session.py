@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     # Page bodies can be large: keep Arrow batches to the page parsers small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streams remember every capture id: keep that state on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -1,11 +1,12 @@
 """Structured Streaming jobs over arriving captures.
 
 Captures arrive as Parquet files in a folder. Every job reads them with a
-file-stream source, drops replays with ``dropDuplicatesWithinWatermark`` on
-an arrival clock (replays follow their original within minutes, so the
-dedup state stays bounded while rows with old ``fetched_at`` are kept), and
-keeps its progress in a checkpoint folder, so a stopped job resumes where it
-stopped.
+file-stream source and drops replays by ``page_id``: every id seen stays in
+the state, so a replay is recognised however late it comes and no late
+capture is lost. The state holds one number per capture, spread over the
+tasks; sessions of this library keep it on disk (RocksDB). Progress and
+output lie in one folder per job and input, so a stopped job resumes where
+it stopped.
 
 Outputs are either a file sink (exactly-once appends) or a per-batch log
 written by ``foreachBatch``: each micro-batch appends its rows tagged with the
@@ -16,8 +17,7 @@ again under the same id, which the readers ignore, so results never double.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,6 @@ from ..sources.captures import usable
 from ..sources.publish import path_exists
 from ..sources.tables import SCHEMAS
 
-REPLAY_HORIZON = "1 hour"
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
 
@@ -43,24 +42,20 @@ def _schema(name: str):
     return T.StructType([T.StructField(c, t, True) for c, t in SCHEMAS[name].items()])
 
 
-def capture_stream(spark: SparkSession, path: str, table: str = "snapshots", files_per_batch: int = 1) -> DataFrame:
+def capture_stream(spark: SparkSession, path: str, table: str = "snapshots", files_per_batch: int = 1000) -> DataFrame:
     """Streaming read of capture files under ``path`` (a folder or a glob), in arrival order."""
     ship_package(spark)
     return spark.readStream.schema(_schema(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def arrivals(stream: DataFrame) -> DataFrame:
-    """Captures with replays dropped: dedup on ``page_id`` within a bounded arrival horizon."""
-    return (
-        stream.withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", REPLAY_HORIZON)
-        .dropDuplicatesWithinWatermark(["page_id"])
-    )
+    """Captures with replays dropped, whenever they arrive."""
+    return stream.dropDuplicates(["page_id"])
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a streaming job below the checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/callboard/streams/{name}-{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, name: str, path: str) -> str:
+    """The folder of a streaming job over the captures at ``path``: the same one in every run, so that runs resume."""
+    return f"{checkpoint_dir(spark)}/callboard/streams/{name}-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -70,17 +65,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def batch_log(path: str, transform: Callable[[DataFrame, int], DataFrame | None]):
-    """A ``foreachBatch`` function appending ``transform(batch, id)`` tagged with the batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id)
-        if out is not None:
-            out.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(path)
-
-    return write
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A batch log with rows of retried batches counted once."""
     return spark.read.parquet(path).dropDuplicates()
@@ -103,7 +87,7 @@ def start_capture_dedup(stream: DataFrame, out: str, checkpoint: str, available_
 
 
 def stream_capture_dedup(spark: SparkSession, path: str) -> DataFrame:
-    folder = job_folder(spark, "capture-dedup")
+    folder = job_folder(spark, "capture-dedup", path)
     run_to_end(start_capture_dedup(capture_stream(spark, path), f"{folder}/out", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/out")
 
@@ -156,7 +140,7 @@ def capture_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_capture_load(spark: SparkSession, path: str) -> DataFrame:
-    folder = job_folder(spark, "capture-load")
+    folder = job_folder(spark, "capture-load", path)
     run_to_end(start_capture_load(capture_stream(spark, path), folder))
     return capture_table(spark, folder)
 
@@ -225,7 +209,7 @@ def hourly_failures_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_fetch_failures(spark: SparkSession, path: str) -> DataFrame:
-    folder = job_folder(spark, "hourly-failures")
+    folder = job_folder(spark, "hourly-failures", path)
     run_to_end(start_hourly_failures(capture_stream(spark, path), folder))
     return hourly_failures_table(spark, folder)
 
@@ -249,12 +233,20 @@ def start_cfp_alerts(stream: DataFrame, folder: str, hosts: Hosts = HOSTS, avail
         ).alias("first"),
     )
 
-    def log(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.groupBy("link").agg(F.min("first").alias("first"))
+    spark = stream.sparkSession
 
-    writer = links.writeStream.foreachBatch(batch_log(f"{folder}/alerts", log)).option(
-        "checkpointLocation", f"{folder}/checkpoint"
-    )
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("link").agg(F.min("first").alias("first"))
+        if path_exists(spark, f"{folder}/alerts"):
+            # Links already alerted stay silent, also when a batch is retried;
+            # only an earlier capture that arrives late corrects its alert.
+            known = spark.read.parquet(f"{folder}/alerts").groupBy("link").agg(F.min("first.page_id").alias("known"))
+            new = new.join(known, "link", "left").where(
+                F.col("known").isNull() | (F.col("first.page_id") < F.col("known"))
+            ).drop("known")
+        new.write.mode("append").parquet(f"{folder}/alerts")
+
+    writer = links.writeStream.foreachBatch(alert).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -272,7 +264,7 @@ def cfp_alerts_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_new_cfp_alerts(spark: SparkSession, path: str) -> DataFrame:
-    folder = job_folder(spark, "cfp-alerts")
+    folder = job_folder(spark, "cfp-alerts", path)
     run_to_end(start_cfp_alerts(capture_stream(spark, path), folder))
     return cfp_alerts_table(spark, folder)
 
@@ -288,7 +280,7 @@ def start_hot_page_sets(stream: DataFrame, folder: str, url: str = BDPRESS_POLLE
         "page_id",
         "fetched_at",
         F.array_sort(
-            F.array_distinct(F.transform(F.filter("doc.items", lambda i: i["has_href"]), lambda i: i["href"]))
+            F.array_distinct(F.flatten(F.transform("doc.items", lambda i: i["links"]["href"])))
         ).alias("links"),
     )
     writer = sets.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint")
@@ -313,6 +305,6 @@ def hot_page_changes_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hot_page_changes(spark: SparkSession, path: str) -> DataFrame:
-    folder = job_folder(spark, "hot-page")
+    folder = job_folder(spark, "hot-page", path)
     run_to_end(start_hot_page_sets(capture_stream(spark, path), folder))
     return hot_page_changes_table(spark, folder)

@@ -63,6 +63,6 @@ def watchlist_report_table(spark: SparkSession, watchlist: DataFrame, folder: st
 
 
 def stream_watchlist_report(spark: SparkSession, watchlist: DataFrame, path: str) -> DataFrame:
-    folder = job_folder(spark, "watchlist-report")
+    folder = job_folder(spark, "watchlist-report", path)
     run_to_end(start_watchlist_report(capture_stream(spark, path), watchlist, folder))
     return watchlist_report_table(spark, watchlist, folder)

@@ -38,3 +38,37 @@ def test_incremental_load_marks_current_after_late_arrival(spark):
     table = {r.page_id: r.is_current for r in SC.capture_table(spark, folder).collect()}
     assert table == {1: False, 3: True}
     assert [r.page_id for r in SC.capture_quarantine(spark, folder).collect()] == [2]
+
+
+def _updates(*hrefs):
+    return "".join(
+        f'<article class="app-card-highlight"><a class="app-card-highlight__heading-link" href="{h}">Call for papers {h}</a></article>'
+        for h in hrefs
+    )
+
+
+def test_alerts_come_once_across_restarts_and_replays(spark):
+    src = tempfile.mkdtemp(prefix="run-")
+    folder = tempfile.mkdtemp(prefix="run-")
+    u = "https://link.sprhub.example/journal/1/updates"
+    first = (1, u, _updates("/a", "/b"), 200, None, datetime(2026, 3, 2))
+    _write(spark, src, [first], "f1")
+    SC.run_to_end(SC.start_cfp_alerts(SC.capture_stream(spark, f"{src}/*"), folder))
+    _write(spark, src, [first, (2, u, _updates("/b", "/c"), 200, None, datetime(2026, 3, 3))], "f2")
+    SC.run_to_end(SC.start_cfp_alerts(SC.capture_stream(spark, f"{src}/*"), folder))
+    assert spark.read.parquet(f"{folder}/alerts").count() == 3
+    alerts = {r.link.rsplit("/", 1)[1]: r.first_page_id for r in SC.cfp_alerts_table(spark, folder).collect()}
+    assert alerts == {"a": 1, "b": 1, "c": 2}
+
+
+def test_registered_stream_resumes_and_sees_every_issue_link(spark):
+    src = tempfile.mkdtemp(prefix="run-")
+    u = "https://www.bdpress.example/journals/big-data"
+    page = lambda *links: '<div id="open+special+issues"><p>' + "".join(
+        f'<a class="is-external" href="{h}">{h}</a>' for h in links
+    ) + "</p></div>"
+    _write(spark, src, [(1, u, page("x", "y"), 200, None, datetime(2026, 3, 2))], "f1")
+    assert SC.stream_hot_page_changes(spark, f"{src}/*").count() == 0
+    _write(spark, src, [(2, u, page("x", "z"), 200, None, datetime(2026, 3, 3))], "f2")
+    row = SC.stream_hot_page_changes(spark, f"{src}/*").first()
+    assert (row.page_id, row.added, row.removed, row.open_count) == (2, ["z"], ["y"], 2)
