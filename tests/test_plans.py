@@ -10,6 +10,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().explainString(mode)
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Reports as they are computed: their jobs return rows read back, whose plan is a scan."""
+    monkeypatch.setattr(jobs, "_reported", lambda spark, report, *_: report)
+
+
 @pytest.mark.parametrize(
     "name", ["springer_seed_cfps", "springer_home_cards", "elsevier_listing_cards", "ieee_cfps", "bigdata_special_issues"]
 )
