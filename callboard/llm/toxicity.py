@@ -5,9 +5,11 @@ per term the machine learns a vector per term; the products of two terms'
 vectors add what a pair means together, such as an insult next to the name of
 a group, which no sum of single weights can express.
 
-The machine is fitted on at most ``MAX_ROWS`` labelled documents. Only terms
-that occur in enough of them and differ clearly between the labels take part;
-scoring reads every whole text once.
+The machine is fitted on at most ``MAX_ROWS`` labelled documents. A term takes
+part if it occurs in enough of them and differs clearly between the labels, be
+it in all documents or in those that hold another such term: the name of a
+group says little alone, but much next to an insult. Scoring reads every whole
+text once.
 
 Nulls and odd rows: null and empty texts have no terms and get the score of
 the bias; rows without a label are not learnt from; if only one label occurs,
@@ -27,9 +29,10 @@ from ..operators.materialize import materialize
 from .batches import slices
 from .word_arrays import cut
 
-# Labelled documents that are learnt from, at most, and terms kept.
-MAX_ROWS, MAX_TERMS = 8_000, 1_000
-MIN_DOCUMENTS, MIN_CHI2 = 5, 30.0
+# Labelled documents that are learnt from, at most.
+MAX_ROWS = 8_000
+# How clearly a term must differ between the labels, alone or next to another term.
+MIN_DOCUMENTS, MIN_CHI2, MIN_PAIR_CHI2 = 5, 30.0, 6.63
 PREFIXES = (None, 4, 6)
 FACTORS = 8
 
@@ -102,6 +105,56 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.bias + linear + 0.5 * (sums - own), -30, 30)))
 
 
+def separation(n: np.ndarray, toxic: np.ndarray, rows: np.ndarray, toxic_rows: np.ndarray) -> np.ndarray:
+    """Likelihood ratio statistic of terms in ``n`` of ``rows`` documents, ``toxic`` of them among the ``toxic_rows``.
+
+    It follows the chi-squared distribution and, unlike Pearson's, stays small for one or two lucky documents.
+    """
+    share = toxic_rows / np.maximum(rows, 1)
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))
+    return 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share))) / (1 - n / (rows + 1))
+
+
+def incidence(rows: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers in order, their labels, and which of the ascending ``known`` terms they hold (0/1, rows x terms)."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(known, t.values.to_numpy())).astype(np.int32) for t in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("label"), pa.array([p.tobytes() for p in places], pa.binary())], ["row", "label", "places"]
+            )
+
+    found = sorted(rows.mapInArrow(pick, "row bigint, label int, places binary").collect())
+    x = np.zeros((len(found), len(known)), np.uint8)
+    for i, r in enumerate(found):
+        x[i, np.frombuffer(r["places"], np.int32)] = 1
+    return np.array([r["row"] for r in found], np.int64), np.array([r["label"] for r in found], float), x
+
+
+def companions(rows: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Terms that differ between the labels among the documents that hold one of the ``known`` terms."""
+    numbers, labels, x = incidence(rows, known)
+    shared = rows.sparkSession.sparkContext.broadcast((numbers, labels, x))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, labels, x = shared.value
+        n_rows, toxic_rows = x.sum(0), x[labels == 1].sum(0)
+        # Each further term to stand next to is a further chance to differ by luck.
+        least = MIN_PAIR_CHI2 + 2 * np.log(x.shape[1])
+        for batch in batches:
+            kept = []
+            for held in batch.column("rows"):
+                at = np.searchsorted(numbers, held.values.to_numpy())
+                both = x[at]
+                kept.append(bool((separation(both.sum(0), both[labels[at] == 1].sum(0), n_rows, toxic_rows) >= least).any()))
+            yield pa.RecordBatch.from_arrays([batch.column("term").filter(pa.array(kept, pa.bool_()))], ["term"])
+
+    holders = rows.select("row", F.explode("terms").alias("term")).groupBy("term").agg(F.collect_list("row").alias("rows"))
+    found = holders.where(F.size("rows") >= MIN_DOCUMENTS).mapInArrow(compare, "term bigint").collect()
+    return np.array([r["term"] for r in found], np.int64)
+
+
 def train(documents: DataFrame, labelled: DataFrame) -> FactorizationMachine:
     """Fit on ``labelled`` (doc_id, label 0/1): all of its rows, or ``MAX_ROWS`` of them chosen by a hash of doc_id."""
 
@@ -116,20 +169,18 @@ def train(documents: DataFrame, labelled: DataFrame) -> FactorizationMachine:
     sample = labelled.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int"))
     sample = F.broadcast(sample.orderBy(F.xxhash64("doc_id"), "label").limit(MAX_ROWS))
     rows = documents.select("doc_id", "text").join(sample, "doc_id").select("label", "text")
-    rows = materialize(rows.mapInArrow(gather, "label int, terms array<bigint>"), "toxicity-terms")
+    rows = rows.mapInArrow(gather, "label int, terms array<bigint>").withColumn("row", F.monotonically_increasing_id())
+    rows = materialize(rows, "toxicity-terms")
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     expected = F.col("n") * (toxic / max(n, 1))
     chi2 = (F.col("toxic") - expected) ** 2 / F.greatest(expected * (1 - toxic / max(n, 1)) * (1 - F.col("n") / (n + 1)), F.lit(1e-9))
-    chosen = counts.where(F.col("n") >= MIN_DOCUMENTS).withColumn("chi2", chi2).where(F.col("chi2") >= MIN_CHI2)
-    known = [r["term"] for r in chosen.orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()]
-    place = {term: i for i, term in enumerate(known)}
-    kept = F.array_intersect("terms", F.array(*map(F.lit, known)).cast("array<bigint>"))
-    sample_rows = rows.select("label", kept.alias("terms")).collect()
-    x = np.zeros((len(sample_rows), len(known)), np.float32)
-    for i, r in enumerate(sample_rows):
-        x[i, [place[t] for t in r["terms"]]] = 1
-    return FactorizationMachine.fit(np.array(known, np.int64).view(np.uint64), x, np.array([r["label"] for r in sample_rows], float))
+    chosen = counts.where(F.col("n") >= MIN_DOCUMENTS).where(chi2 >= MIN_CHI2).select("term").collect()
+    known = np.sort(np.array([r["term"] for r in chosen], np.int64))
+    if len(known):
+        known = np.union1d(known, companions(rows, known))
+    _, labels, x = incidence(rows, known)
+    return FactorizationMachine.fit(known.view(np.uint64), x, labels)
 
 
 def with_scores(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:

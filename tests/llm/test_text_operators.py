@@ -201,6 +201,22 @@ def test_toxicity_learns_a_pair():
     assert machine.weights[:2].max() < 5 and machine.vectors[0] @ machine.vectors[1] > 1
 
 
+def test_toxicity_learns_terms_that_only_count_in_pairs(spark):
+    # Made-up texts: toxic where an insult stands next to one of ten names, harmless with either alone.
+    rng = random.Random(5)
+    rows, labels = [], []
+    for i in range(5000):
+        insult, name = rng.random() < 0.1, rng.choice("klmnopqrst") * 5 if rng.random() < 0.33 else ""
+        rows.append((i, f"{words(rng, 15)} {'nastyword' * insult} {name} {words(rng, 15)}", 0, ""))
+        labels.append((i, int(insult and name != "")))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    machine = toxicity.train(frame, spark.createDataFrame(labels[:3500], "doc_id bigint, label int"))
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.with_scores(frame, machine).collect()}
+    toxic = [i for i, label in labels[3500:] if label]
+    assert sum(found[i] for i in toxic) > 0.9 * len(toxic)
+    assert sum(found[i] for i, label in labels[3500:] if not label) < 0.02 * 1500
+
+
 def test_toxicity_on_held_out_rows(spark, odd, empty):
     rng = random.Random(4)
     rows = [(i, words(rng, 30) + " nastyword" * (i % 4 == 0) + " " + words(rng, 30), 0, "") for i in range(400)]
