@@ -1,7 +1,9 @@
 """Secret scans: fixed patterns plus an assignment-aware reading of code and settings.
 
 The scan reads ``name = value``, ``name: value``, ``"name": "value"`` and
-``name := value`` wherever they stand, resolves values that are the name of
+``name := value`` wherever they stand, also with subscripts or a type after the
+name (``env["NAME"] = value``, ``name: str = value``, ``name string = value``).
+It resolves values that are the name of
 an earlier constant (also ``$NAME`` and ``${NAME}``), and follows strings
 joined by ``+``. Each literal gets the score of the most sensitive name it
 reaches, times how much the literal looks like a credential. Literals from
@@ -52,8 +54,16 @@ NAME_SCORES = {
 PAIR_SCORES = {("api", "key"): 1.0, ("access", "key"): 0.9, ("private", "key"): 1.0, ("signing", "key"): 0.9}
 
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{?[A-Za-z_]\w*\}?|[^\s"',;(){}\[\]<>]+)"""
+_SUBSCRIPT = r"""\[[ \t]*(?:"[^"\n]{0,127}"|'[^'\n]{0,127}'|[\w.$-]{0,127})[ \t]*\]"""
+# One type, such as str, &'static str, Optional[str], Map<string, string> or string | null.
+_ONE_TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[A-Za-z_][\w.]{0,63}(?:\[[^\]=\n]{0,63}\]+|<[^=\n>]{0,63}>+)?(?:\[\])?[?!]?"""
+_TYPE_AFTER_COLON = rf""":[ \t]*{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE}){{0,4}}(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
+# Without a colon only types that hold text are told from other words.
+_TYPE_AFTER_BLANK = r"""[ \t]+(?:(?i:as)[ \t]+)?(?:\*|\[\w*\])*(?i:string|byte|rune|text|n?(?:var)?char)\b(?:\(\w+\))?[ \t]*=(?![=>])"""
 _ASSIGNMENT = re.compile(
-    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]{{0,127}})["']?[ \t]*(?::=|=>|=(?!=)|:(?!:|//))[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)"""
+    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]{{0,127}}(?:{_SUBSCRIPT}){{0,8}})["']?\]?"""
+    rf"""(?:{_TYPE_AFTER_BLANK}|[ \t]*(?:{_TYPE_AFTER_COLON}|:=|=>|=(?!=)|:(?!:|//)))"""
+    rf"""[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)"""
 )
 _TERMS = re.compile(_TERM)
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?")

@@ -88,6 +88,28 @@ def test_secrets_follow_constants(odd):
     assert secret_scan.report(odd).where("spans <> ''").count() == 0
 
 
+def test_secrets_of_subscripts_and_typed_names():
+    # A made-up credential.
+    value = "x8Fq2LmZp0Vt9"
+    for before in (
+        'os.environ["DB_PASSWORD"] = "',
+        "$config['db']['password']['value'] = '",
+        'load()["password"] = "',
+        'char password[] = "',
+        'api_token: str = "',
+        'api_token: Optional[str]="',
+        "const apiToken: string = '",
+        "let apiToken: string | null = '",
+        "static API_TOKEN: &'static str = \"",
+        'var apiToken string = "',
+        'Dim password As String = "',
+        'K: str = "',
+    ):
+        text = before + value + before[-1] + "\nclient(password=K)"
+        assert ("literal", len(before), len(before) + len(value)) in secret_scan.find_secrets(text), before
+    assert ("literal", 7, 21) in secret_scan.find_secrets(f"token: {value}= next")
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 256, 257, 3000):
