@@ -5,8 +5,8 @@ The field finds the looser forms around them: telephone numbers without a
 country code, addresses written out ("jo at mail dot example"), identity
 numbers. It reads word shapes, is trained on a small labelled table and is
 decoded by Viterbi, many sequences at a time. Its sequences are the
-surroundings of digits, at-signs and written-out at-signs; a span holds at
-least one of those. Model spans that touch a pattern span are left out.
+surroundings of digits, at-signs and written-out at-signs and dots; a span holds a
+digit or an "at". Model spans that touch a pattern span are left out.
 
 Null and empty texts have no spans. Texts are read whole.
 """
@@ -73,7 +73,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 TAGS = ("O", *(f"{place}-{kind}" for kind in MODEL_KINDS for place in "BI"))
 N_FEATURES = 1 << 13
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
-TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]|\bat \w+ dot\b")
+# Digits, at-signs, and "at" and "dot" as words in any case, between blanks, brackets, hyphens or underscores.
+TRIGGER = re.compile(
+    r"[0-9@]|[\[({<]\s*[aA][tT]\s*[\])}>]|(?<![^\W_])(?:[dD][oO][tT](?![^\W_])|[aA][tT](?=[\W_][^\n]{1,80}?[\W_][dD][oO][tT](?![^\W_])|\s+[\w-]+\.\w))"
+)
+# What every loose form has in it: a digit or an "at" in any spelling.
+ESSENTIAL = re.compile(r"[0-9@]|(?<![^\W_])[aA][tT](?![^\W_])")
 CONTEXT = 40
 
 
@@ -218,7 +223,7 @@ class WordShapeField:
                     found.append([tag[2:], *place.span()])
                 elif tag[0] == "I":
                     found[-1][2] = place.end()
-        return [tuple(f) for f in found if TRIGGER.search(text, f[1], f[2])]
+        return [tuple(f) for f in found if ESSENTIAL.search(text, f[1], f[2])]
 
 
 def example_table(rows: int = 600, seed: int = 7) -> list[tuple[str, list[tuple[str, int, int]]]]:
@@ -235,6 +240,18 @@ def example_table(rows: int = 600, seed: int = 7) -> list[tuple[str, list[tuple[
     filler = lambda: rng.choice(common) if rng.random() < 0.3 else word()
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     hexes = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    cased = lambda text: rng.choice([str, str, str.upper, str.title])(text)
+    host = lambda: rng.choice([word(), word(), f"{word()}-{word()}"])
+    ending = lambda: rng.choice(["com", "org", "net", "de", "fr", "example"])
+
+    def written_out() -> str:
+        """An address with "at" and "dot" as words, in any case and any brackets."""
+        left, right = rng.choice([(" ", " "), (" ", " "), (" [", "] "), (" (", ") "), (" [ ", " ] "), (" ( ", " ) "), ("[", "]"), ("-", "-")])
+        at, dot = rng.choice([("at", "dot"), ("at", "dot"), ("AT", "DOT"), ("At", "Dot")])
+        at, dot = left + at + right, left + dot + right
+        name = rng.choice([word(), word(), f"{word()}.{word()}", word() + dot + word()])
+        return cased(name) + at + host() + rng.choice(["", "", dot + word()]) + dot + ending()
+
     personal = {
         "phone_like": [
             lambda: f"({digits(3)}) {digits(3)}-{digits(4)}",
@@ -247,6 +264,9 @@ def example_table(rows: int = 600, seed: int = 7) -> list[tuple[str, list[tuple[
             lambda: f"{word()} at {word()} dot {rng.choice(['com', 'org', 'net', 'example'])}",
             lambda: f"{word()}.{word()} [at] {word()} [dot] {rng.choice(['com', 'org', 'de'])}",
             lambda: f"{word()}(at){word()}.{rng.choice(['com', 'org', 'fr'])}",
+            written_out,
+            written_out,
+            written_out,
         ],
         "id_like": [lambda: f"{digits(3)}-{digits(2)}-{digits(4)}"],
     }

@@ -73,6 +73,15 @@ def test_field_finds_held_out_spans():
     assert sum(sorted(field.spans(t)) == sorted(s) for t, s in held) > 0.9 * len(held)
 
 
+def test_field_finds_written_out_addresses():
+    field = pii.WordShapeField.train(pii.example_table())
+    # Made-up addresses.
+    for address in ("Jo AT mail DOT com", "jo at my-mail dot com", "jo [ at ] mail [ dot ] com", "jo (AT) mail (DOT) org", "jo at mail dot com"):
+        text = f"please write to {address}, thanks"
+        assert pii.find_personal(text, field) == [("email_like", 16, 16 + len(address))], address
+    assert pii.find_personal("we met at the station and put a dot on the map", field) == []
+
+
 def test_mask_keeps_clean_texts(spark, odd, empty):
     rows = {r.doc_id: r for r in pii.mask(odd).collect()}
     assert [rows[i].text for i in range(len(ODD))] == ODD
