@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import checkpoint_dir, ship_package
-from . import chat, near_duplicates, phrase_index, pii, piece_bpe, quality, secret_scan, token_counts, token_files, toxicity
+from . import chat, language_model, near_duplicates, phrase_index, pii, piece_bpe, quality, secret_scan, token_counts, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +74,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assess(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of word pairs, and under word counts alone."""
+    return language_model.report(_table(spark, folder, "documents"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training, digested from what reads back."""
     return chat.round_trip(turns)
