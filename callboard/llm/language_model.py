@@ -1,23 +1,22 @@
 """A word-pair language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are words (runs of characters that are not white space, A-Z in lower
-case) and an end mark after each text. The filter holds words and pairs of
-neighbouring words with their counts rounded down to a power of two: ``2 ** p``
-is stored as the entries (words, 1) to (words, p). To read a count, the entries
-are probed one after the other until one is missing. A probe can find an entry
-that was never stored, never miss one that was. What occurs once needs no entry.
+case) and an end mark after each text. The filter holds pairs of neighbouring
+tokens with their counts rounded down to a power of two: ``2 ** p`` is stored
+as the entries (pair, 1) to (pair, p). To read a count, the entries are probed
+one after the other until one is missing. A probe can find an entry that was
+never stored, never miss one that was. Pairs that occur once need no entry.
 
     P(word)         = (count(word) + 1) / (N + V + 1)
-    P(word | prior) = (count(prior word) + WEIGHT * P(word)) / (count(prior) + WEIGHT)
+    P(word | prior) = (stored(prior word) + rest(prior) * P(word)) / (count(prior) + 1)
 
-N is the number of tokens learnt from, V how many are distinct.
+N is the number of tokens learnt from, V how many are distinct. rest(prior) is
+what the stored pairs leave of count(prior) + 1, so chances add up to one.
 
-The filter is cut into pieces of ``PIECE`` bytes by the hash of the words, and
+The filter is cut into pieces of ``PIECE`` bytes by a hash of the pair, and
 each piece is broadcast by itself. Workers hold one piece at a time next to a
-block of texts. More text gives more pieces, not larger ones.
-
-``report`` also needs every word's exact count. These are summed and handed
-back by shuffles of the distinct words of each block of texts.
+block of texts. More text gives more pieces, not larger ones. Counts of single
+words are a table that is joined to the distinct words of each block.
 
 Words are told apart by 64-bit hashes. Null and empty texts hold the end mark
 only. Repeated rows count again; rows without doc_id are learnt from and
@@ -40,7 +39,6 @@ from ..operators.materialize import materialize
 from .batches import slices
 from .word_arrays import mix
 
-WEIGHT = 20.0
 PIECE = 4 << 20
 ENTRY_BITS = 12
 PROBES = 5
@@ -96,16 +94,15 @@ def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield pa.concat_tables(rest), np.concatenate(tokens), np.concatenate(sizes)
 
 
-def prior_tokens(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The token before each; a text's first one follows an end mark."""
+def pair_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A key for each token with the one before it, whose upper half is that of the token before.
+
+    A text's first token follows an end mark.
+    """
     prior = np.roll(tokens, 1)
     prior[np.cumsum(sizes) - sizes] = END
-    return prior
-
-
-def pair_hashes(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A hash for each token with the one before it."""
-    return mix(prior_tokens(tokens, sizes) * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
+    pair = mix(prior * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
+    return (prior & ~np.uint64(0xFFFFFFFF)) | (pair & np.uint64(0xFFFFFFFF))
 
 
 def held_out(doc_id: Column, of: int = 7, rest: int = 2) -> Column:
@@ -128,39 +125,28 @@ def piece_starts(pieces: int) -> np.ndarray:
 
 
 @dataclass
-class CountFilter:
-    """The filter's broadcast pieces, and how many tokens and distinct tokens it was learnt from."""
+class Model:
+    """The filter's broadcast pieces, the table of single words, and how many tokens and distinct tokens were learnt from."""
 
     pieces: list[Broadcast]
-    tokens: int
-    words: int
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Stored counts of distinct, sorted ``keys``: 0 or a power of two."""
-        powers = np.zeros(len(keys), np.int64)
-        places = np.append(np.searchsorted(keys, piece_starts(len(self.pieces))), len(keys))
-        for piece, start, end in zip(self.pieces, places, places[1:]):
-            cells, alive, power = _cells(piece), np.arange(start, end), 1
-            while len(alive):
-                cell, bits = entries(keys[alive], power, len(cells))
-                alive = alive[cells[cell] & bits == bits]
-                powers[alive] = power
-                power += 1
-        return np.where(powers > 0, 2.0**powers, 0.0)
-
-    def log_probabilities(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """log10 P of each text."""
-        keys, back = np.unique(tokens, return_inverse=True)
-        word = self.counts(keys)[back]
-        keys, back = np.unique(pair_hashes(tokens, sizes), return_inverse=True)
-        pair = self.counts(keys)[back]
-        first = np.cumsum(sizes) - sizes
-        prior = np.roll(word, 1)
-        prior[first] = word[first + sizes - 1]
-        alone = (word + 1) / (self.tokens + self.words + 1)
-        # A false entry can lift a pair above its first word.
-        chance = (np.minimum(pair, prior) + WEIGHT * alone) / (prior + WEIGHT)
-        return np.add.reduceat(np.log10(chance), first)
+    words: DataFrame  # key, n, stored (the sum of the stored counts of pairs that begin with the word)
+    n_tokens: int
+    n_words: int
+
+
+def stored_counts(pieces: list[Broadcast], pairs: np.ndarray) -> np.ndarray:
+    """The stored power of two of each pair key; 0 if there is none."""
+    keys, back = np.unique(mix(pairs), return_inverse=True)
+    powers = np.zeros(len(keys), np.uint8)
+    places = np.append(np.searchsorted(keys, piece_starts(len(pieces))), len(keys))
+    for piece, start, end in zip(pieces, places, places[1:]):
+        cells, alive, power = _cells(piece), np.arange(start, end), 1
+        while len(alive):
+            cell, bits = entries(keys[alive], power, len(cells))
+            alive = alive[cells[cell] & bits == bits]
+            powers[alive] = power
+            power += 1
+    return powers[back]
 
 
 def _cells(piece: Broadcast) -> np.ndarray:
@@ -170,133 +156,127 @@ def _cells(piece: Broadcast) -> np.ndarray:
     return np.frombuffer(handle.value, np.uint64)
 
 
-def train(documents: DataFrame, piece_bytes: int = PIECE) -> CountFilter:
-    """Learn the words and word pairs of column ``text`` of all rows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, sizes in token_blocks(batches):
-            for pair in (False, True):
-                keys = np.sort(pair_hashes(tokens, sizes) if pair else tokens)
-                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                n = np.diff(np.append(first, len(keys)))
-                columns = [pa.array(keys[first].view(np.int64)), pa.array(n), pa.repeat(pa.scalar(pair), len(n))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "n", "pair"])
-
-    counted = documents.select("text").mapInArrow(count, "key bigint, n bigint, pair boolean")
-    kept = materialize(counted.groupBy("key", "pair").agg(F.sum("n").alias("n")).where("n > 1 or not pair"), "ngram-counts")
-    power = F.length(F.bin("n")) - 1
-    sizes = kept.agg(F.sum(power), F.sum(F.when(~F.col("pair"), F.col("n"))), F.count_if(~F.col("pair"))).first()
-    n_pieces = max(-(-(sizes[0] or 0) * ENTRY_BITS // (8 * piece_bytes)), 1)
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct words and pairs of each block of texts, with their counts."""
+    for _, tokens, sizes in token_blocks(batches):
+        for pair in (False, True):
+            keys = np.sort(pair_keys(tokens, sizes) if pair else tokens)
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            n = np.diff(np.append(first, len(keys)))
+            columns = [pa.array(keys[first].view(np.int64)), pa.array(n), pa.repeat(pa.scalar(pair), len(n))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "pair"])
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, current, cells = piece_starts(n_pieces), None, None
 
-        def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([cells.tobytes()])], ["piece", "cells"])
+def train(documents: DataFrame, piece_bytes: int = PIECE) -> Model:
+    """Learn the words and word pairs of column ``text`` of all rows."""
+    counted = documents.select("text").mapInArrow(_token_counts, "key bigint, n bigint, pair boolean")
+    counted = materialize(counted.groupBy("key", "pair").agg(F.sum("n").alias("n")).where("n > 1 or not pair"), "ngram-counts")
+    pairs = counted.where("pair").select("key", (F.length(F.bin("n")) - 1).alias("power"))
+    upper_half = F.shiftright("key", 32)
+    stored = pairs.groupBy(upper_half.alias("half")).agg(F.sum(F.pow(F.lit(2.0), "power")).alias("stored"))
+    words = counted.where("not pair").join(stored, upper_half == F.col("half"), "left")
+    words = materialize(words.select("key", "n", F.least(F.coalesce("stored", F.lit(0.0)), "n").alias("stored")), "word-counts")
+    size = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    n_entries = pairs.agg(F.coalesce(F.sum("power"), F.lit(0))).first()[0]
+    n_pieces = max(-(-n_entries * ENTRY_BITS // (8 * piece_bytes)), 1)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = mix(batch.column(0).to_numpy().view(np.uint64))
+            piece = np.searchsorted(piece_starts(n_pieces), keys, side="right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(keys.view(np.int64)), batch.column(1)], ["piece", "key", "power"])
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, cells = None, np.zeros(0, np.uint64)
+        done = lambda: pa.RecordBatch.from_arrays([pa.array([current]), pa.array([cells.tobytes()])], ["piece", "cells"])
         for batch in batches:
-            keys, powers = (c.to_numpy() for c in batch.columns)
-            keys = keys.view(np.uint64)
-            owner = np.searchsorted(starts, keys, side="right") - 1
+            owner, keys, powers = (c.to_numpy() for c in batch.columns)
             for piece in np.unique(owner):
                 if piece != current:
                     if current is not None:
                         yield done()
                     current, cells = piece, np.zeros(piece_bytes // 8, np.uint64)
-                for p in range(1, int(powers[owner == piece].max()) + 1):
-                    cell, bits = entries(keys[(owner == piece) & (powers >= p)], p, len(cells))
-                    np.bitwise_or.at(cells, cell, bits)
+                for power in range(1, int(powers[owner == piece].max()) + 1):
+                    mine = keys[(owner == piece) & (powers >= power)].view(np.uint64)
+                    np.bitwise_or.at(cells, *entries(mine, power, len(cells)))
         if current is not None:
             yield done()
 
-    # Flipping the top bit sorts keys as unsigned numbers. Rounded shares can split a piece, so parts are joined below.
-    unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))
-    share = F.floor((unsigned / F.lit(2.0**64) + 0.5) * n_pieces)
-    parts = materialize(
-        kept.where("n > 1")
-        .select("key", power.alias("power"), unsigned.alias("unsigned"), share.alias("share"))
-        .repartition("share")
-        .sortWithinPartitions("unsigned")
-        .select("key", "power")
-        .mapInArrow(build, "piece int, cells binary"),
-        "count-filter",
-    )
+    built = pairs.mapInArrow(spread, "piece bigint, key bigint, power int").repartition("piece").sortWithinPartitions("piece")
+    built = materialize(built.mapInArrow(build, "piece bigint, cells binary"), "count-filter")
     pieces = []
     for piece in range(n_pieces):  # the driver holds one piece at a time
-        cells = np.zeros(piece_bytes // 8, np.uint64)
-        for row in parts.where(F.col("piece") == piece).toLocalIterator():
-            cells |= np.frombuffer(row["cells"], np.uint64)
-        pieces.append(documents.sparkSession.sparkContext.broadcast(cells.tobytes()))
-    return CountFilter(pieces, sizes[1] or 0, sizes[2])
+        row = built.where(F.col("piece") == piece).first()
+        cells = bytes(row["cells"]) if row else bytes(piece_bytes)
+        pieces.append(documents.sparkSession.sparkContext.broadcast(cells))
+    return Model(pieces, words, size[1], size[0])
 
 
-def score(documents: DataFrame, model: CountFilter) -> DataFrame:
-    """doc_id and score (log10 P of its text) for every document."""
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, compressed."""
+    return zlib.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rest, tokens, sizes in token_blocks(batches):
-            yield from rest.append_column("score", pa.array(model.log_probabilities(tokens, sizes))).to_batches()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, score double")
+def _restored(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _coded(documents: DataFrame, model: CountFilter) -> DataFrame:
-    """Blocks of scored documents: their tokens as codes, the distinct tokens, and how often the learning rows hold each."""
+def _coded(documents: DataFrame, pieces: list[Broadcast]) -> DataFrame:
+    """Blocks of documents: their tokens as codes of the block's distinct tokens, and the stored counts of their pairs."""
     longs = pa.list_(pa.int64())
-    types = [pa.int64(), longs, pa.list_(pa.bool_()), longs, pa.list_(pa.float64()), pa.binary(), longs, longs]
-    names = ["block", "doc_id", "held_out", "n_tokens", "score", "codes", "keys", "learnt"]
+    fields = {"block": pa.int64(), "doc_id": longs, "n_tokens": longs, "codes": pa.binary(), "powers": pa.binary(), "keys": longs}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for n, (rest, tokens, sizes) in enumerate(token_blocks(batches)):
-            scores = model.log_probabilities(tokens, sizes)
+            powers = _squeezed(stored_counts(pieces, pair_keys(tokens, sizes)))
             keys, codes = np.unique(tokens, return_inverse=True)
-            learning = ~rest["held_out"].to_numpy()
-            learnt = np.bincount(codes[np.repeat(learning, sizes)], minlength=len(keys))
-            packed = zlib.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-            ids, held = rest["doc_id"].to_pylist(), rest["held_out"].to_pylist()
-            values = [(part << 32) + n, ids, held, sizes, scores, packed, keys.view(np.int64), learnt]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
-
-    schema = (
-        "block bigint, doc_id array<bigint>, held_out array<boolean>, n_tokens array<bigint>, score array<double>, "
-        "codes binary, keys array<bigint>, learnt array<bigint>"
-    )
-    return documents.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(run, schema)
+            values = [(part << 32) + n, rest["doc_id"].to_pylist(), sizes, _squeezed(codes.astype("<u4")), powers, keys.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, fields.values())], [*fields])
 
+    schema = "block bigint, doc_id array<bigint>, n_tokens array<bigint>, codes binary, powers binary, keys array<bigint>"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
-def report(documents: DataFrame, piece_bytes: int = PIECE) -> DataFrame:
-    """Every document scored by a model of those not held out.
 
-    n_tokens, n_known (tokens that the learning rows hold), train_tokens,
-    base_score (log10 P by exact word counts alone) and score (by the model).
-    """
-    model = train(documents.where(~held_out(F.col("doc_id"))), piece_bytes)
-    n_tokens, n_words = model.tokens, model.words
-    blocks = materialize(_coded(documents, model), "token-codes")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("keys", "learnt")).alias("code", "word"))
-    total = F.expr("sum(word.learnt) over (partition by word.keys)")
+def score(documents: DataFrame, model: Model) -> DataFrame:
+    """Every document's doc_id, n_tokens, n_known (tokens that were learnt) and two logarithms (base 10) of its probability.
 
-    def base(block: pa.Table, known: pa.Table) -> pa.Table:
+    base_score goes by the counts of single words alone, score by the model.
+    """
+    blocks = materialize(_coded(documents, model.pieces), "token-codes")
+    listed = blocks.select(F.col("block").alias("owner"), F.posexplode("keys").alias("code", "key"))
+    known = listed.join(model.words, "key").select("owner", "code", "n", "stored")
+    total = model.n_tokens + model.n_words + 1
+
+    def run(block: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({name: pa.array([], kind) for name, kind in fields.items()})
         row = block.to_batches()[0]
-        count = np.zeros(len(known), np.int64)
-        count[known["code"].to_numpy()] = known["total"].to_numpy()
-        codes = np.frombuffer(zlib.decompress(row["codes"][0].as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-        ids, held, sizes, scores = (row[c][0].values for c in ("doc_id", "held_out", "n_tokens", "score"))
-        first = np.cumsum(sizes) - sizes.to_numpy()
-        chance = np.log10((count + 1) / (n_tokens + n_words + 1))
-        return pa.table(
-            {
-                "doc_id": ids,
-                "held_out": held,
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat((count > 0).astype(np.int64)[codes], first),
-                "train_tokens": np.full(len(ids), n_tokens),
-                "base_score": np.add.reduceat(chance[codes], first),
-                "score": scores,
-            }
-        )
-
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    counted = words.select("block", "code", total.alias("total")).groupBy("block")
-    return blocks.drop("keys", "learnt").groupBy("block").cogroup(counted).applyInArrow(base, schema)
+        codes, powers = (_restored(row[name][0].as_py(), kind) for name, kind in (("codes", "<u4"), ("powers", "u1")))
+        n, stored = np.zeros((2, int(codes.max()) + 1))
+        at = known["code"].to_numpy()
+        n[at], stored[at] = known["n"].to_numpy(), known["stored"].to_numpy()
+        sizes = row["n_tokens"][0].values.to_numpy()
+        first = np.cumsum(sizes) - sizes
+        prior = np.roll(codes, 1)
+        prior[first] = codes[first + sizes - 1]  # the end mark
+        alone = ((n + 1) / total)[codes]
+        pair = np.where(powers > 0, 2.0**powers, 0)
+        # A false entry can lift a pair above its first word.
+        chance = (np.minimum(pair, n[prior]) + (n - stored + 1)[prior] * alone) / (n + 1)[prior]
+        sums = [np.add.reduceat(v, first) for v in ((n > 0)[codes].astype(np.int64), np.log10(alone), np.log10(chance))]
+        return pa.table(dict(zip(fields, [row["doc_id"][0].values, sizes, *sums])))
+
+    fields = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return blocks.drop("keys").groupBy("block").cogroup(known.groupBy("owner")).applyInArrow(run, schema)
+
+
+def report(documents: DataFrame, piece_bytes: int = PIECE) -> DataFrame:
+    """``score`` of every document by a model of those not held out, with held_out and train_tokens."""
+    held = held_out(F.col("doc_id"))
+    model = train(documents.where(~held), piece_bytes)
+    return score(documents, model).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -6,7 +6,6 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
 from callboard.llm import language_model as M
@@ -51,11 +50,15 @@ def test_scores_match_exact_counts(spark):
     n, v = words.total(), len(words)
     rounded = lambda count: 2 ** (count.bit_length() - 1) if count > 1 else 0
 
+    stored = Counter()
+    for (first, _), count in pairs.items():
+        stored[first] += rounded(count)
+
     def model(text):
         total, prior = 0.0, None
         for t in tokens(text):
-            alone = (rounded(words[t]) + 1) / (n + v + 1)
-            total += math.log10((rounded(pairs[prior, t]) + M.WEIGHT * alone) / (rounded(words[prior]) + M.WEIGHT))
+            alone = (words[t] + 1) / (n + v + 1)
+            total += math.log10((rounded(pairs[prior, t]) + (words[prior] - stored[prior] + 1) * alone) / (words[prior] + 1))
             prior = t
         return total
 
@@ -81,10 +84,9 @@ def test_empty_table_and_plain_scores(spark):
 
 def test_filter_never_loses_an_entry(spark):
     texts = [(" ".join(f"w{i % 50}" for i in range(k)),) for k in range(1, 120)]
-    frame = spark.createDataFrame(texts, "text string")
-    model = M.train(frame)
-    exact = Counter(t for (text,) in texts for t in tokens(text))
-    found, sizes = M.token_hashes(pa.array([" ".join(f"w{i}" for i in range(50))]))
-    keys = np.sort(found)
-    counts = dict(zip(keys.tolist(), model.counts(keys).tolist()))
-    assert all(counts[h] >= 2 ** (exact[f"w{i}"].bit_length() - 1) for i, h in enumerate(found[:-1].tolist()) if exact[f"w{i}"] > 1)
+    model = M.train(spark.createDataFrame(texts, "text string"))
+    exact = Counter(pair for (text,) in texts for pair in zip([None, *tokens(text)], tokens(text)))
+    hashes, sizes = M.token_hashes(pa.array([texts[-1][0]]))
+    found = M.stored_counts(model.pieces, M.pair_keys(hashes, sizes))
+    own = tokens(texts[-1][0])
+    assert all(power >= exact[pair].bit_length() - 1 for power, pair in zip(found.tolist(), zip([None, *own], own)))
