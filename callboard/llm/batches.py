@@ -9,13 +9,18 @@ import pyarrow.compute as pc
 
 
 class Memo(dict):
-    """A function's results by argument, kept for up to ``limit`` arguments, then started afresh."""
+    """A function's results by argument, kept for up to ``limit`` arguments, then started afresh.
 
-    def __init__(self, function: Callable, limit: int = 400_000):
+    Results of arguments longer than ``longest`` are not kept.
+    """
+
+    def __init__(self, function: Callable, limit: int = 400_000, longest: int = 200):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.longest = function, limit, longest
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)

@@ -47,6 +47,7 @@ class PieceModel:
         # Merges run from the highest score down.
         self.rank = {piece: -own.get_score(i) for piece, i in self.ids.items()}
         self.prefixed = own.encode("a", out_type=str)[0].startswith(SPACE)
+        self.most = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
@@ -120,11 +121,11 @@ class PieceModel:
 
     def encode_known(self, text: str) -> list[str]:
         """Pieces of a text whose characters all are pieces."""
-        longest = lambda at: next(self.automaton.iter_long(text, at))[1]
-        pieces, failed, at, piece = [], 0, 0, longest(0)
+        longest = lambda at: next(self.automaton.iter_long(text[at : at + self.most]))[1]
+        pieces, failed, at, piece = [], bytearray(len(text) // 8 + 1), 0, longest(0)
         while True:
             while piece and (
-                failed >> (at + len(piece)) & 1
+                failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1
                 or not (self.fits[pieces[-1], piece] if pieces else self.halves[piece][1] or self.merge(piece) == [piece])
             ):
                 piece = self.shorter[piece]
@@ -135,27 +136,34 @@ class PieceModel:
                     return pieces
                 piece = longest(at)
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 last = pieces.pop()
                 at -= len(last)
                 piece = self.shorter[last]
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and ``word``, or of ``word`` alone if it begins with a line end."""
-        if len(word) > 1 and word[-2:] not in self.joined:
-            return self.word[word[:-1]] + self.whole[word[-1]]
+        end = len(word)
+        while end > 1 and word[end - 2 : end] not in self.joined:
+            end -= 1
+        if end < len(word):
+            return self.word[word[:end]] + b"".join(map(self.whole.__getitem__, word[end:]))
         return self.whole.function(word if word[:1] == "\n" else SPACE + word)
 
     def encode_part(self, text: str) -> list[int]:
         """Ids of a text in which spaces are already marked."""
         out, start = [], 0
-        for i in (*(i for i, c in enumerate(text) if c not in self.ids), len(text)):
-            if start < i:
-                out += [self.ids[p] for p in self.encode_known(text[start:i])]
-            if i < len(text):
-                codes = text[i].encode()
-                out += [self.bytes_at[b] for b in codes] if self.bytes_at else [self.unknown]
-            start = i + 1
+        for end in range(1, len(text) + 1):
+            if text[end - 1 : end + 1] in self.joined:
+                continue
+            # Nothing joins the characters on both sides of ``end``.
+            part, start = text[start:end], end
+            if part in self.ids and len(part) == 1:
+                out.append(self.ids[part])
+            elif len(part) > 1:
+                out += [self.ids[p] for p in self.encode_known(part)]
+            else:
+                out += [self.bytes_at[b] for b in part.encode()] if self.bytes_at else [self.unknown]
         return out
 
     def encode(self, text: str) -> bytes:
