@@ -30,6 +30,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -163,19 +164,29 @@ class TextEncoder:
 
     With ``by_word`` the tokenizer must drop white space and part letters from
     punctuation: texts are then cut at spaces and line ends, commas and full
-    stops are cut off words, and each distinct cut is encoded once.
+    stops are cut off words, and each distinct cut is encoded once. Known words
+    are kept in two halves; words in use move on when the older half is dropped.
     """
 
+    HALF = 500_000
+
     def __init__(self, tokenizer: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.own, self.by_word = Tokenizer.from_str(tokenizer), by_word
-        self.known = Memo(self.encode_all, 1_000_000)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.plain_end = Memo(self.ends_plainly)
 
     def encode_all(self, text: str) -> bytes:
         return np.array(self.own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    @staticmethod
+    def ends_plainly(letter: str) -> bool:
+        """Whether ``letter`` is one and its normal, lower-cased form also ends with one (a mark would join what follows)."""
+        return letter.isalpha() and all(unicodedata.normalize(form, letter).lower()[-1].isalpha() for form in ("NFC", "NFKC"))
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Ids of each text, followed by ``end_id``."""
         end = end_id.to_bytes(4, "little")
@@ -183,12 +194,14 @@ class TextEncoder:
             return [self.encode_all(t) + end for t in texts]
         words = [t.replace("\n", " ").split(" ") for t in texts]
         cuts = set().union(*words)
-        if len(self.known) + len(cuts) > self.known.limit:
-            self.known.clear()
         fresh = cuts - self.known.keys()
-        marked = [w for w in fresh if w[-1:] in (",", ".") and w[-2:-1].isalpha()]
+        if len(self.known) + len(fresh) > self.HALF:
+            self.older, self.known, fresh = self.known, {}, cuts
+        marked = [w for w in fresh if w[-1:] in (",", ".") and len(w) > 1 and self.plain_end[w[-2]]]
+        needed = (fresh.difference(marked) | {w[:-1] for w in marked} | {",", "."}) - self.known.keys()
+        self.known.update((w, self.older[w]) for w in needed & self.older.keys())
         # New words go to the library together, which is faster than one by one.
-        plain = list((fresh.difference(marked) | {w[:-1] for w in marked} | {",", "."}) - self.known.keys())
+        plain = list(needed - self.known.keys())
         for word, found in zip(plain, self.own.encode_batch_fast(plain, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         for word in marked:
@@ -257,8 +270,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     docs = materialize(
         files.mapInArrow(run, "file string, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"), "token-files"
     )
-    # One row per file is left to number in a single task.
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file is left to number in a single task. File names hold the task's number and the file's within it.
+    number = lambda pattern: F.regexp_extract(F.regexp_extract("file", "[^/]*$", 0), pattern, 1).cast("long")
+    earlier = Window.orderBy(number("^part-([0-9]+)"), number("-c([0-9]+)")).rowsBetween(Window.unboundedPreceding, -1)
     totals = docs.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     offsets = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     return docs.join(offsets, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
