@@ -6,12 +6,13 @@ Three steps:
 
 1. Blocks of documents become sparse rows: the distinct pre-tokens of the
    block, and per document how often each occurs.
-2. Over all blocks, each distinct pre-token is counted once by the tokenizer
-   and its piece count goes back to the blocks that hold it.
+2. The blocks' pre-tokens are shuffled and sorted, so that equal ones meet and
+   each is counted once by the tokenizer. Its piece count goes back to the
+   blocks that hold it, packed by block.
 3. Each block multiplies its frequencies by the piece counts.
 
-A pre-token appears once per block, however common it is, so no task gets
-more rows of a common word than there are blocks.
+A pre-token appears once per block, however common it is, and streams through
+its task, so common words need no more memory than others.
 
 Null and empty texts have no tokens. Special strings inside a text count as
 the one token the tokenizer makes of them.
@@ -73,7 +74,11 @@ def _blocks(documents: DataFrame, tokenizer: str) -> DataFrame:
         known = set(specials)
 
         def rows(part: int, n: int) -> pa.RecordBatch:
-            values = [(part << 32) + n, ids, sizes, distinct, _squeezed(codes), _squeezed(freqs), list(index)]
+            # Sorted words compress better.
+            words, old = sorted(index), np.array(codes, np.int64)
+            place = np.empty(len(words), np.int64)
+            place[[index[w] for w in words]] = np.arange(len(words))
+            values = [(part << 32) + n, ids, sizes, distinct, _squeezed(place[old]), _squeezed(freqs), words]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
         types = [pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary(), pa.binary(), pa.list_(pa.string())]
@@ -114,31 +119,50 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 512) ->
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _tokenizer(tokenizer)
+        held, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            owner, code, count = (np.concatenate(column) for column in zip(*held))
+            order = np.lexsort((code, owner))
+            blocks, first = np.unique(owner[order], return_index=True)
+            # Codes are stored as steps from one to the next.
+            steps = [np.diff(c, prepend=0) for c in np.split(code[order], first[1:])]
+            columns = [blocks, [_squeezed(s) for s in steps], [_squeezed(c) for c in np.split(count[order], first[1:])]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["owner", "steps", "pieces"])
+
         for batch in batches:
-            found = own.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([pa.array([len(f) for f in found], pa.int32()), batch.column("places")], ["pieces", "places"])
+            words = batch.column("word").dictionary_encode()  # rows are sorted by word
+            found = own.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            count = np.array([len(f) for f in found], np.int64)[words.indices.to_numpy()]
+            held.append((batch.column("owner").to_numpy(), batch.column("code").to_numpy().astype(np.int64), count))
+            size += len(count)
+            if size > 2_000_000:
+                yield packed()
+                held, size = [], 0
+        if size:
+            yield packed()
 
     def total(key: tuple, block: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        piece_count = np.zeros(len(counted), np.int64)
-        piece_count[counted["code"].to_numpy()] = counted["pieces"].to_numpy()
+        codes = [np.cumsum(_restored(s), dtype=np.int64) for s in counted["steps"]]
+        piece_count = np.zeros(sum(map(len, codes)), np.int64)
+        for code, count in zip(codes, counted["pieces"]):
+            piece_count[code] = _restored(count)
         sums = np.cumsum(np.append(0, piece_count[_restored(row["codes"])] * _restored(row["freqs"])))
         ends = np.cumsum(np.append(0, row["distinct"])).astype(np.int64)
         return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], "Int64"), "n_bytes": row["sizes"], "n_tokens": np.diff(sums[ends])})
 
     blocks = materialize(_blocks(documents, tokenizer), "token-blocks")
     counted = (
-        blocks.select("block", F.posexplode("words").alias("code", "word"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("block", "code")).alias("places"))
-        .mapInArrow(pieces, "pieces int, places array<struct<block:bigint,code:int>>")
-        .select("pieces", F.explode("places").alias("place"))
-        .select("place.block", "place.code", "pieces")
+        blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("code", "word"))
+        .repartition("word")
+        .sortWithinPartitions("word")
+        .mapInArrow(pieces, "owner bigint, steps binary, pieces binary")
     )
     return (
         blocks.drop("words")
         .groupBy("block")
-        .cogroup(counted.groupBy("block"))
+        .cogroup(counted.groupBy("owner"))
         .applyInPandas(total, "doc_id bigint, n_bytes bigint, n_tokens bigint")
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )

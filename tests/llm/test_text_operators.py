@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -144,6 +145,18 @@ def test_token_files_hold_the_library_ids(spark, odd, empty, tmp_path):
         assert [r.start for r in rows] == [sum(f[1] for f in found[:i]) for i in range(len(found))]
 
 
+def test_word_ends_keep_the_library_ids():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read(), by_word=True)
+    encoder.HALF = 3000  # so that known words are dropped on the way
+    letters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c)[0] in "LMNPS"]
+    for low in range(0, len(letters), 4000):
+        texts = [f"a{c}, {c}. the{c}, the" for c in letters[low : low + 4000]]
+        expected = encoder.own.encode_batch_fast(texts, add_special_tokens=False)
+        found = encoder.encode(texts, 1)
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids + [1] for e in expected]
+
+
 def test_token_counts_match_the_library(odd, empty):
     own = library("byte_bpe_50k.json")
     found = token_counts.count_tokens(odd, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), limit=5).collect()
@@ -168,6 +181,10 @@ def test_pieces_match_the_library(odd):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 20)))
         ids = np.frombuffer(model.encode(text), "<u4").tolist()
         assert ids == own.encode(text) and model.decode(ids) == own.decode(ids)
+    # Long runs without a space, in scripts with few pieces and with many.
+    for low, high in ((0xE01, 0xE3A), (0x4E00, 0x9FFF), (0x1F600, 0x1F64F), (0, 0), (0x61, 0x7A), (0x61, 0x61)):
+        text = "".join(chr(rng.randint(low, high)) for _ in range(100_000))
+        assert np.frombuffer(model.encode(text), "<u4").tolist() == own.encode(text)
     for r in piece_bpe.encode(odd, "text", file, decoded=True).collect():
         assert r.piece_ids == own.encode(r.text or "") and r.piece_text == own.decode(r.piece_ids)
 
