@@ -42,7 +42,7 @@ from .word_arrays import mix
 PIECE = 4 << 20
 ENTRY_BITS = 12
 PROBES = 5
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
