@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .operators.export import report_export, with_listing_order
 from .operators.materialize import materialize
+from .plans import backfill as B
 from .plans import captures as C
 from .plans import catalog as K
 from .plans import combined as M
@@ -22,7 +23,9 @@ from .plans import crawl as W
 from .plans import insights as I
 from .plans import learning as G
 from .plans import listings as L
+from .plans import search_run as R
 from .plans import springer as S
+from .plans.call_list import merged_call_list as merge_call_list
 from .session import checkpoint_dir
 from .sources import seeds
 from .sources.publish import publish_table, read_published
@@ -193,6 +196,11 @@ def all_cfps(spark: SparkSession, base: str) -> DataFrame:
     return _all_cfps(Inputs(spark, base))
 
 
+def merged_call_list(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return merge_call_list(t.watchlist, t.searches, t.listings, t.snapshots)
+
+
 def missing_field_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return M.missing_field_counts(t.watchlist, t.searches, t.listings, t.snapshots)
@@ -324,6 +332,11 @@ def cfp_catalog_upsert(spark: SparkSession, base: str) -> DataFrame:
     return merged
 
 
+def catalog_backfill(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return B.catalog_backfill(t.cfp_catalog, t.searches, t.listings, t.snapshots)
+
+
 def new_cfps_since_catalog(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return K.new_cfps_since_catalog(t.cfp_catalog, t.searches, t.listings, t.snapshots)
@@ -357,6 +370,11 @@ def weekly_cfp_diff(spark: SparkSession, base: str) -> DataFrame:
     return I.weekly_cfp_diff(t.watchlist, t.snapshots)
 
 
+def search_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return R.search_run_summary(t.searches, t.listings, t.snapshots)
+
+
 def search_yield(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return I.search_yield(t.searches, t.listings, t.snapshots)

@@ -8,7 +8,7 @@ the catalog or of the run gets exactly one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import utc, whole_days_between
@@ -23,17 +23,14 @@ RUN_TIME = "2026-07-04 00:00:00"
 
 
 def run_calls(searches: DataFrame, listings: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """This run's calls, one per link: ``link, layout, journal, title, deadline, summary``.
-
-    ``summary`` is kept only when its status is ``ok``.
-    """
+    """This run's calls, one per link: ``link, layout, journal, title, deadline, summary``."""
     spr = S.springer_search_cfps(searches, listings, snapshots).select(
         "link",
         F.lit("springer").alias("layout"),
         "journal",
         "title",
         "deadline",
-        F.when(F.col("summary_status") == "ok", F.col("summary")).alias("summary"),
+        found_summary(),
         F.struct("search_id", "page_no", "card_pos").alias("pos"),
     )
     pages = current_keys(listings, extra=("search_id", "page_no")).select("page_id", "search_id", "page_no")
@@ -45,14 +42,22 @@ def run_calls(searches: DataFrame, listings: DataFrame, snapshots: DataFrame) ->
         "journal",
         "title",
         "deadline",
-        F.when(F.col("summary_status") == "ok", F.col("summary")).alias("summary"),
+        found_summary(),
         F.struct("search_id", "page_no", "card_pos").alias("pos"),
     )
-    both = spr.unionByName(els)
-    first = both.groupBy("link").agg(
-        F.min(F.struct("pos", "layout", "journal", "title", "deadline", "summary")).alias("r")
-    )
-    return first.select("link", "r.layout", "r.journal", "r.title", "r.deadline", "r.summary")
+    return first_rows(spr.unionByName(els), "link")
+
+
+def found_summary() -> Column:
+    """A report's summary, null where it shows a missing-value label."""
+    return F.when(F.col("summary_status").isin("ok", "fallback"), F.col("summary")).alias("summary")
+
+
+def first_rows(calls: DataFrame, *keys: str) -> DataFrame:
+    """The first row by ``pos`` of every key."""
+    columns = ("layout", "journal", "title", "deadline", "summary")
+    first = calls.groupBy(*keys).agg(F.min(F.struct("pos", *columns)).alias("r"))
+    return first.select(*keys, *(f"r.{c}" for c in columns))
 
 
 def cfp_catalog_upsert(

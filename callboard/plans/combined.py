@@ -44,8 +44,8 @@ def _unlabel(report: str, column: str, value) -> F.Column:
     return F.when(~value.isin(*labels), value) if labels else value
 
 
-def all_cfps_from(reports: dict[str, DataFrame]) -> DataFrame:
-    """Union of the reports on shared columns; missing-value labels become null."""
+def all_cfps_from(reports: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Union of the reports on shared columns and ``extra``; missing-value labels become null."""
     parts = []
     for name in REPORT_NAMES:
         df = reports[name]
@@ -58,7 +58,7 @@ def all_cfps_from(reports: dict[str, DataFrame]) -> DataFrame:
             else:
                 value = F.lit(None).cast("string")
             cols.append(value.alias(col))
-        parts.append(df.select(*cols))
+        parts.append(df.select(*cols, *extra))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

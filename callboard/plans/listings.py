@@ -7,7 +7,7 @@ only a compsoc or bdpress card whose link anchor has no href is set apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.deadlines import deadline_from_blocks
@@ -27,8 +27,12 @@ QUARANTINE_REASON = "anchor without href"
 
 def elsevier_listing_cards(listings: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """Title, journal, deadline and absolute link of every card on current scidirect listings."""
-    docs = listing_pages(listings, hosts.scidirect, "scidirect_listing").select("page_id", "url", "doc.cards")
-    cards = explode_cards(docs, "cards")
+    return scidirect_cards(listing_pages(listings, hosts.scidirect, "scidirect_listing"))
+
+
+def scidirect_cards(pages: DataFrame) -> DataFrame:
+    """The cards of parsed scidirect listing pages."""
+    cards = explode_cards(pages.select("page_id", "url", "doc.cards"), "cards")
     return cards.select(
         "page_id",
         "card_pos",
@@ -66,11 +70,16 @@ def elsevier_cfps(listings: DataFrame, snapshots: DataFrame, hosts: Hosts = HOST
     No filter or dedup. A missing or failed detail page keeps the card,
     labelled ``fetch_error``; a card without link gets ``no_block``.
     """
-    labels = LABELS["elsevier_cfps"]
     cards = materialize(elsevier_listing_cards(listings, hosts), "scidirect-cards")
     details = parsed(snapshots, "scidirect_detail", only_urls=cards.select(F.col("link").alias("url")))
     summaries = scidirect_detail_summary(details).withColumnRenamed("url", "link")
     joined = cards.join(summaries.withColumn("fetched", F.lit(True)), "link", "left")
+    return joined.select("page_id", "card_pos", *scidirect_answers())
+
+
+def scidirect_answers() -> list[Column]:
+    """Report columns of a scidirect card joined with its detail page's summary (``fetched`` is null without a usable page)."""
+    labels = LABELS["elsevier_cfps"]
     status = (
         F.when(F.col("link").isNull(), F.lit("no_block"))
         .when(F.col("fetched").isNull(), F.lit("fetch_error"))
@@ -82,16 +91,14 @@ def elsevier_cfps(listings: DataFrame, snapshots: DataFrame, hosts: Hosts = HOST
         .when(status == "no_text", F.lit(labels["summary"][1]))
         .otherwise(F.lit(labels["summary"][0]))
     )
-    return joined.select(
-        "page_id",
-        "card_pos",
+    return [
         F.coalesce("title", F.lit(labels["title"][0])).alias("title"),
         F.coalesce("journal", F.lit(labels["journal"][0])).alias("journal"),
         F.coalesce("deadline", F.lit(labels["deadline"][0])).alias("deadline"),
         F.coalesce("link", F.lit(labels["link"][0])).alias("link"),
         summary.alias("summary"),
         status.alias("summary_status"),
-    )
+    ]
 
 
 # ---------------------------------------------------------------------------

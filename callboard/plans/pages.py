@@ -15,6 +15,20 @@ from ..profiles import HOSTS, Hosts
 from ..sources.captures import usable
 
 
+def _current_ids(captures: DataFrame, only_urls: DataFrame | None) -> DataFrame:
+    """url and page_id of each current capture.
+
+    It is chosen without reading bodies; usability is tested on the body scan,
+    so a URL whose current capture failed drops out there.
+    """
+    keys = captures.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c")).select(
+        "url", F.col("c.page_id").alias("page_id")
+    )
+    if only_urls is not None:
+        keys = keys.join(only_urls.select("url").distinct(), "url", "left_semi")
+    return keys
+
+
 def current_usable(
     captures: DataFrame, only_urls: DataFrame | None = None, columns: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -24,20 +38,27 @@ def current_usable(
     those URLs. The limit is applied to the narrow current-capture keys, so
     the body scan is joined on ``page_id`` only and stays evenly spread.
     """
-    # The current capture is chosen without reading bodies; usability is then
-    # tested on the body scan, so a URL whose current capture failed drops out.
-    keys = captures.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c")).select(
-        "url", F.col("c.page_id").alias("page_id")
-    )
-    if only_urls is not None:
-        keys = keys.join(only_urls.select("url").distinct(), "url", "left_semi")
+    keys = _current_ids(captures, only_urls)
+    return _bodies(captures, keys, columns).dropDuplicates(["page_id"])
+
+
+def _bodies(captures: DataFrame, keys: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Usable captures with a page_id in ``keys``, replayed rows included."""
     bodies = captures.where(usable()).select("page_id", "url", "fetched_at", "html", *columns)
-    return bodies.join(keys.select("page_id"), "page_id", "left_semi").dropDuplicates(["page_id"])
+    return bodies.join(keys.select("page_id"), "page_id", "left_semi")
+
+
+def parsed_captures(captures: DataFrame, keys: DataFrame, kind: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The usable captures with a page_id in ``keys``, parsed as ``kind``: ``url, page_id, fetched_at, *columns, doc``.
+
+    Replayed rows are dropped after parsing, so that no page body is shuffled for it.
+    """
+    return parse_pages(_bodies(captures, keys, columns), kind).dropDuplicates(["page_id"])
 
 
 def parsed(captures: DataFrame, kind: str, only_urls: DataFrame | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
     """Usable current captures parsed as ``kind``: ``url, page_id, fetched_at, *columns, doc``."""
-    return parse_pages(current_usable(captures, only_urls, columns), kind)
+    return parsed_captures(captures, _current_ids(captures, only_urls), kind, columns)
 
 
 def sprhub_home_pages(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:

@@ -14,7 +14,7 @@ URL, and "first seen" ordering is an aggregate over explicit positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.deadlines import deadline_after_marker
@@ -372,7 +372,6 @@ def springer_search_cfps(
     the detail page; a missing or failed detail page keeps the card with
     its labels.
     """
-    labels = LABELS["springer_search_cfps"]
     visits = update_visits(searches, listings, snapshots, hosts)
     first = visits.groupBy("link").agg(
         F.min(
@@ -383,16 +382,27 @@ def springer_search_cfps(
     ).select("link", "v.*")
     first = materialize(first, "sprhub-first-seen")
     details = parsed(snapshots, "sprhub_detail", only_urls=first.select(F.col("link").alias("url")))
+    joined = first.join(details.select(F.col("url").alias("link"), *detail_answers()), "link", "left")
+    return joined.select(
+        "search_id", "page_no", "journal_pos", "card_pos", "journal", "journal_link", "title", "link", *search_answers()
+    )
+
+
+def detail_answers() -> list[Column]:
+    """What a parsed detail page (column ``doc``) tells about its call."""
     dl = deadline_after_marker(F.col("doc.block"), DETAIL_DEADLINE_MARKERS)
     sm = sprhub_summary(F.col("doc.has_ready"), F.col("doc.body_paras"), F.col("doc.page_paras"))
-    detail = details.select(
-        F.col("url").alias("link"),
+    return [
         F.lit(True).alias("fetched"),
         dl["deadline"].alias("detail_deadline"),
         sm["summary"].alias("detail_summary"),
         sm["status"].alias("detail_summary_status"),
-    )
-    joined = first.join(detail, "link", "left")
+    ]
+
+
+def search_answers() -> list[Column]:
+    """Deadline and summary, each with its status, of a card joined with ``detail_answers`` (null without a usable page)."""
+    labels = LABELS["springer_search_cfps"]
     card_dl = deadline_after_marker(F.col("teaser"), CARD_DEADLINE_MARKERS)
     has_teaser = F.col("teaser").isNotNull()
     fetched = F.coalesce(F.col("fetched"), F.lit(False))
@@ -411,20 +421,12 @@ def springer_search_cfps(
     summary = F.when(
         fetched & F.col("detail_summary_status").isin("ok", "fallback"), F.col("detail_summary")
     ).otherwise(F.lit(labels["summary"][0]))
-    return joined.select(
-        "search_id",
-        "page_no",
-        "journal_pos",
-        "card_pos",
-        "journal",
-        "journal_link",
-        "title",
-        "link",
+    return [
         deadline.alias("deadline"),
         deadline_status.alias("deadline_status"),
         summary.alias("summary"),
         summary_status.alias("summary_status"),
-    )
+    ]
 
 
 # ---------------------------------------------------------------------------

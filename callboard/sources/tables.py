@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
@@ -49,6 +50,16 @@ class SchemaMismatch(ValueError):
     """An input table lacks a column or carries it with another type."""
 
 
+# Pages saved from a browser have no status; as they were shown, they count as fetched.
+CAPTURE_DEFAULTS = {"status": 200, "error": None}
+
+
+def with_capture_defaults(df: DataFrame) -> DataFrame:
+    """A capture table with the columns that saved pages lack."""
+    missing = {c: F.lit(v).cast(CAPTURE_COLUMNS[c]) for c, v in CAPTURE_DEFAULTS.items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Fail fast when a table misses a required column or has the wrong type for it."""
     expected = SCHEMAS[name]
@@ -79,6 +90,8 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
     """Read ``<base>/<name>.parquet``; known tables are schema-checked."""
     ship_package(spark)
     df = spark.read.parquet(table_path(base, name))
+    if name in ("snapshots", "listings"):
+        df = with_capture_defaults(df)
     if check and name in SCHEMAS:
         check_schema(df, name)
     return df
