@@ -13,10 +13,11 @@ Null and empty texts have no spans. Texts are read whole.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -73,13 +74,18 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 TAGS = ("O", *(f"{place}-{kind}" for kind in MODEL_KINDS for place in "BI"))
 N_FEATURES = 1 << 13
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\s]")
+# The leading names of a run such as a.b.c.d; the last two tell enough, and an address takes in what stands before it.
+READ = re.compile(rf"((?:[^\W\d_]+\.)+(?=[^\W\d_]+\.[^\W\d_]))|{TOKEN.pattern}")
 # Digits, at-signs, and "at" and "dot" as words in any case, between blanks, brackets, hyphens or underscores.
 TRIGGER = re.compile(
-    r"[0-9@]|[\[({<]\s*[aA][tT]\s*[\])}>]|(?<![^\W_])(?:[dD][oO][tT](?![^\W_])|[aA][tT](?=[\W_][^\n]{1,80}?[\W_][dD][oO][tT](?![^\W_])|\s+[\w-]+\.\w))"
+    r"[0-9@]|[\[({<]\s*[aA][tT]\s*[\])}>]|(?<![^\W_])(?:[dD][oO][tT](?![^\W_])|[aA][tT](?=[\W_][^\n]{1,253}?[\W_][dD][oO][tT](?![^\W_])|\s+[\w-]+\.\w))"
 )
 # What every loose form has in it: a digit or an "at" in any spelling.
 ESSENTIAL = re.compile(r"[0-9@]|(?<![^\W_])[aA][tT](?![^\W_])")
+# Characters read around a trigger, and on to the end of the word there.
 CONTEXT = 40
+# Long sequences are decoded in pieces that overlap; tags near a seam come from the piece that reads on there.
+PIECE, SEAM = 1000, 50
 
 
 def shape(token: str) -> str:
@@ -210,22 +216,48 @@ class WordShapeField:
         """Model spans of a text, decoded around each trigger."""
         windows: list[list[int]] = []
         for m in TRIGGER.finditer(text):
-            start, end = max(0, m.start() - CONTEXT), min(len(text), m.end() + CONTEXT)
-            if windows and start <= windows[-1][1]:
-                windows[-1][1] = end
+            done = windows[-1][1] if windows else 0
+            if m.end() + CONTEXT <= done:
+                continue
+            end = text.find(" ", min(len(text), m.end() + CONTEXT))
+            start = m.start() - CONTEXT // 2
+            for _ in range(2):  # a long word there has words before it that count too
+                start = max(done, text.rfind(" ", done, max(done, start - CONTEXT // 2)) + 1)
+            if windows and start <= done:
+                windows[-1][1] = len(text) if end < 0 else end
             else:
-                windows.append([start, end])
-        tokens = [list(TOKEN.finditer(text, *w)) for w in windows]
-        found = []
-        for places, tags in zip(tokens, self.decode([token_features([t[0] for t in ts]) for ts in tokens])):
-            for place, tag in zip(places, tags):
-                if tag[0] == "B":
-                    found.append([tag[2:], *place.span()])
-                elif tag[0] == "I":
-                    found[-1][2] = place.end()
+                windows.append([start, len(text) if end < 0 else end])
+        found: list[list] = []
+        pieces = (piece for window in windows for piece in _pieces(text, *window))
+        while batch := list(itertools.islice(pieces, 256)):
+            for (tokens, skip, keep), tags in zip(batch, self.decode([token_features([t[0] for t in p[0]]) for p in batch])):
+                for place, tag in zip(tokens[skip:keep], tags[skip:keep]):
+                    if tag[0] == "B" or tag[0] == "I" and (not found or found[-1][0] != tag[2:]):
+                        found.append([tag[2:], *place.span()])
+                    elif tag[0] == "I":
+                        found[-1][2] = place.end()
+        for span in found:
+            # An address takes in what stands right before it, as in "first.last at".
+            while span[0] == "email_like" and span[1] and text[span[1] - 1] in LOCAL:
+                span[1] -= 1
         return [tuple(f) for f in found if ESSENTIAL.search(text, f[1], f[2])]
 
 
+def _pieces(text: str, start: int, end: int) -> Iterator[tuple[list[re.Match], int, int]]:
+    """The tokens of a stretch of text in overlapping pieces, each with the range whose tags count."""
+    held: list[re.Match] = []
+    skip = 0
+    for token in READ.finditer(text, start, end):
+        if token[1]:
+            continue
+        held.append(token)
+        if len(held) == PIECE:
+            yield held, skip, PIECE - SEAM
+            held, skip = held[-2 * SEAM :], SEAM
+    if len(held) > skip:
+        yield held, skip, len(held)
+
+
 def example_table(rows: int = 600, seed: int = 7) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """The small labelled table the field is trained on: made-up sentences and their spans.
 
