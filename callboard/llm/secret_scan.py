@@ -2,7 +2,8 @@
 
 The scan reads ``name = value``, ``name: value``, ``"name": "value"`` and
 ``name := value`` wherever they stand, also with subscripts or a type after the
-name (``env["NAME"] = value``, ``name: str = value``, ``name string = value``).
+name (``env["NAME"] = value``, ``name: str = value``, ``name string = value``),
+and the elements and key-value attributes of XML settings.
 It resolves values that are the name of
 an earlier constant (also ``$NAME`` and ``${NAME}``), and follows strings
 joined by ``+``. Each literal gets the score of the most sensitive name it
@@ -54,17 +55,21 @@ NAME_SCORES = {
 PAIR_SCORES = {("api", "key"): 1.0, ("access", "key"): 0.9, ("private", "key"): 1.0, ("signing", "key"): 0.9}
 
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|\$\{?[A-Za-z_]\w*\}?|[^\s"',;(){}\[\]<>]+)"""
-_SUBSCRIPT = r"""\[[ \t]*(?:"[^"\n]{0,127}"|'[^'\n]{0,127}'|[\w.$-]{0,127})[ \t]*\]"""
+# Repeats that never give characters back (``*+``) keep long runs of blanks or letters to one pass.
+_SUBSCRIPT = r"""\[[ \t]*+(?:"[^"\n]*+"|'[^'\n]*+'|[\w.$-]*+)[ \t]*+\]"""
 # One type, such as str, &'static str, Optional[str], Map<string, string> or string | null.
-_ONE_TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[A-Za-z_][\w.]{0,63}(?:\[[^\]=\n]{0,63}\]+|<[^=\n>]{0,63}>+)?(?:\[\])?[?!]?"""
-_TYPE_AFTER_COLON = rf""":[ \t]*{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE}){{0,4}}(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
+_ONE_TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[A-Za-z_][\w.]*+(?:\[[^\]=\n:;"]*+\]+|<[^=\n>:;"]*+>+)?(?:\[\])?[?!]?"""
+_TYPE_AFTER_COLON = rf""":[ \t]*{_ONE_TYPE}(?:[ \t]*\|[ \t]*{_ONE_TYPE})*(?:[ \t]+=(?![=>])|=(?=[ \t]*["']))"""
 # Without a colon only types that hold text are told from other words.
 _TYPE_AFTER_BLANK = r"""[ \t]+(?:(?i:as)[ \t]+)?(?:\*|\[\w*\])*(?i:string|byte|rune|text|n?(?:var)?char)\b(?:\(\w+\))?[ \t]*=(?![=>])"""
 _ASSIGNMENT = re.compile(
-    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]{{0,127}}(?:{_SUBSCRIPT}){{0,8}})["']?\]?"""
+    rf"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+(?:{_SUBSCRIPT})*+)["']?\]?"""
     rf"""(?:{_TYPE_AFTER_BLANK}|[ \t]*(?:{_TYPE_AFTER_COLON}|:=|=>|=(?!=)|:(?!:|//)))"""
     rf"""[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)"""
 )
+# <name>value</name>, and key="name" value="value" inside a tag.
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)(?:\s[^<>]*+)?>([^<>\s]++)</")
+_SETTING = re.compile(r"""\b(?:key|name)=["']([^"'\n]*+)["']\s++value=["']([^"'\n]*+)["']""")
 _TERMS = re.compile(_TERM)
 _REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -105,12 +110,15 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
                 literals.append((word, term.start(), term.end()))
         constants[m[1]] = literals
         yield m[1], literals
+    for pattern in (_ELEMENT, _SETTING) if "<" in text else ():
+        for m in pattern.finditer(text):
+            yield m[1], [(m[2], *m.span(2))]
 
 
 def sensitive_literals(text: str, min_score: float = MIN_SCORE) -> dict[tuple[int, int], float]:
     """Score of each literal (start, end) that some sensitive name is given."""
     scores: dict[tuple[int, int], float] = {}
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         for name, literals in assignments(text):
             if (sensitivity := name_score(name)) > 0:
                 whole = literal_score("".join(value for value, _, _ in literals))

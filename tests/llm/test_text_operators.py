@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import unicodedata
 import zlib
 from collections import Counter
@@ -83,6 +84,34 @@ def test_field_finds_written_out_addresses():
     assert pii.find_personal("we met at the station and put a dot on the map", field) == []
 
 
+def test_long_addresses_and_texts_are_read_whole():
+    field = pii.WordShapeField.train(pii.example_table())
+    # A made-up address, longer than what is read around its "at".
+    address = "konstantina.josefina.alexandra.maria.lopez at mail dot com"
+    assert pii.find_personal(f"please write to {address}, thanks", field) == [("email_like", 16, 16 + len(address))]
+    # Seams between pieces change nothing.
+    text = "call 030 123 4567 now or 555-010-9999 today. " * 400
+    spans = pii.find_personal(text, field)
+    one = pii.find_personal(text[:45], field)
+    assert len(spans) == 400 * len(one) > 0
+
+
+def test_secrets_in_settings_and_behind_long_names():
+    # A made-up credential.
+    value = "x8Fq2LmZp0Vt9"
+    for before, after in (
+        ("<db><password>", "</password></db>"),
+        ('<add key="DbPassword" value="', '"/>'),
+        ("a" * 500 + "_password = '", "'"),
+        ('env["' + "A" * 300 + '_PASSWORD"] = "', '"'),
+    ):
+        assert ("literal", len(before), len(before) + len(value)) in secret_scan.find_secrets(before + value + after), before[:40]
+    start = time.time()
+    for text in ("name[" + "\t" * 500_000, "a:b[" * 100_000, "x = " * 100_000, "<a " * 100_000, " " * 1_000_000 + "="):
+        secret_scan.find_secrets(text)
+    assert time.time() - start < 60
+
+
 def test_mask_keeps_clean_texts(spark, odd, empty):
     rows = {r.doc_id: r for r in pii.mask(odd).collect()}
     assert [rows[i].text for i in range(len(ODD))] == ODD
