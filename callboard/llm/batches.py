@@ -1,4 +1,4 @@
-"""Helpers for operators that work through texts in Arrow batches."""
+"""Helpers for operators that work on tables of texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,17 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def plainly_named(frame: DataFrame, *own: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``frame`` with every column but ``own`` renamed to ``other_<place>``, and a function that undoes it.
+
+    Operators add helper columns in between; so these never clash with the
+    columns that came, whatever characters their names hold.
+    """
+    names = [c if c in own else f"other_{i}" for i, c in enumerate(frame.columns)]
+    return frame.toDF(*names), lambda done: done.select(*names).toDF(*frame.columns)
 
 
 class Memo(dict):

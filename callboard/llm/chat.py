@@ -51,7 +51,7 @@ class PartVisitor:
 
     One method per kind; each gets the part (a struct column of ``PART_TYPE``)
     and returns the pair (text, tokens). Text parts have null tokens: they are
-    no attachments. A kind without a method counts as a document.
+    no attachments, and their text is escaped once neighbours are joined. A kind without a method counts as a document.
     """
 
     kinds = ("text", "image", "audio")
@@ -62,7 +62,7 @@ class PartVisitor:
         self.page_tokens = tokens_per_page
 
     def text(self, part: Column) -> tuple[Column, Column]:
-        return escape(F.coalesce(part["text"], F.lit(""))), F.lit(None).cast("long")
+        return F.coalesce(part["text"], F.lit("")), F.lit(None).cast("long")
 
     def image(self, part: Column) -> tuple[Column, Column]:
         across = F.ceil(F.coalesce(part["width"], F.lit(0)) / self.patch)
@@ -87,6 +87,18 @@ class PartVisitor:
         )
 
 
+def _content(seen: Column) -> Column:
+    """The parts' texts in one; neighbouring text parts are joined before they are escaped.
+
+    A control string that is spread over several parts is thus escaped too.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    add = lambda all_, part: F.when(
+        part["tokens"].isNull(), F.struct(all_["done"].alias("done"), F.concat(all_["open"], part["text"]).alias("open"))
+    ).otherwise(F.struct(F.concat(all_["done"], escape(all_["open"]), part["text"]).alias("done"), F.lit("").alias("open")))
+    return F.aggregate(seen, start, add, lambda all_: F.concat(all_["done"], escape(all_["open"])))
+
+
 def text_part(text: Column) -> Column:
     """A turn's plain text as its only content part."""
     names = [field.split(":") for field in PART_TYPE[7:-1].split(",")]
@@ -114,7 +126,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, l
         "conv_id",
         "turn",
         "role",
-        F.array_join(F.transform("seen", lambda p: p["text"]), "").alias("content"),
+        _content(F.col("seen")).alias("content"),
         F.filter("seen", lambda p: p["tokens"].isNotNull()).alias("files"),
         F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n")).alias("head"),
     ).withColumn("turn_text", F.concat("head", "content", F.lit(TURN_END + "\n")))

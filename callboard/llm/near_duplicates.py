@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..operators.materialize import materialize
-from .batches import slices
+from .batches import plainly_named, slices
 from .word_arrays import Words, cut, mix
 
 SHINGLE = 5
@@ -363,9 +363,14 @@ def classes(documents: DataFrame) -> DataFrame:
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each class: the one with the smallest doc_id; all columns as they came.
+    """``documents`` with one row of each class; all columns as they came.
 
-    Documents without doc_id stay.
+    Rows are told apart by two hashes of id and text, and the least hash of a
+    class stays. So repeated rows, rows without an id and rows that share one
+    are reduced like all others. Repeated rows are merged before the shuffle.
     """
-    dropped = classes(documents).where("doc_id <> class_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    plain, named_back = plainly_named(documents, "doc_id", "text")
+    rows = plain.withColumns({"row": F.xxhash64("doc_id", "text"), "check": F.xxhash64(F.lit(1), "text", "doc_id")})
+    first = classes(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("class_id").alias("row")).distinct()
+    stays = materialize(rows.select("row", "check").join(first, "row", "left_semi").distinct(), "near-kept")
+    return named_back(rows.dropDuplicates(["row", "check"]).join(stays, ["row", "check"], "left_semi"))

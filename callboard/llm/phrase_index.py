@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
-from .batches import slices
+from .batches import plainly_named, slices
 from .word_arrays import cut
 
 ITEM_BLOCK_WORDS = 1_000_000
@@ -213,6 +213,13 @@ def contamination(documents: DataFrame, items: DataFrame, length: int = 10) -> D
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """``documents`` without those that hold a window of a test item; all columns as they came."""
-    hit = find_matches(build_index(documents), items, length).select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    """``documents`` without those that hold a window of a test item; all columns as they came.
+
+    Rows are told apart by a 64-bit hash of id and text, so rows without an id
+    or with a shared one are judged by their own text.
+    """
+    plain, named_back = plainly_named(documents, "doc_id", "text")
+    rows = plain.withColumn("row", F.xxhash64("doc_id", "text"))
+    index = build_index(rows.select(F.col("row").alias("doc_id"), "text"))
+    hit = find_matches(index, items, length).select(F.col("doc_id").alias("row")).distinct()
+    return named_back(rows.join(hit, "row", "left_anti"))

@@ -192,7 +192,15 @@ def load(model: bytes) -> PieceModel:
 
 
 def encode(frame: DataFrame, text: str, model_file: str, decoded: bool = False) -> DataFrame:
-    """``frame`` plus ``piece_ids`` (array of int) for column ``text``, and ``piece_text``, the ids decoded, if asked for."""
+    """``frame`` plus ``piece_ids`` (array of int) for column ``text``, and ``piece_text``, the ids decoded, if asked for.
+
+    They take the place of older columns of these names.
+    """
+    added = ["piece_ids", "piece_text"] if decoded else ["piece_ids"]
+    names = [c for c in frame.columns if c.lower() not in added]
+    place = names.index(text)
+    frame = frame.drop(*added).toDF(*[f"other_{i}" for i in range(len(names))])
+    text = f"other_{place}"
     with open(model_file, "rb") as file:
         content = file.read()
 
@@ -203,14 +211,12 @@ def encode(frame: DataFrame, text: str, model_file: str, decoded: bool = False)
             ends = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
             values = np.frombuffer(b"".join(codes), "<i4")
             columns = [*batch.columns, pa.ListArray.from_arrays(ends, values)]
-            names = [*batch.schema.names, "piece_ids"]
             if decoded:
                 columns.append(pa.array([model.decode(np.frombuffer(c, "<u4").tolist()) for c in codes], pa.string()))
-                names.append("piece_text")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
-    return frame.mapInArrow(run, f"{fields}, piece_ids array<int>" + ", piece_text string" * decoded)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in frame.schema.fields)
+    return frame.mapInArrow(run, f"{fields}, piece_ids array<int>" + ", piece_text string" * decoded).toDF(*names, *added)
 
 
 def round_trip(documents: DataFrame, model_file: str) -> DataFrame:

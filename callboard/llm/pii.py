@@ -23,6 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import plainly_named
 from .spans import in_order, summary, with_spans
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -356,9 +357,11 @@ def report(documents: DataFrame) -> DataFrame:
 def mask(documents: DataFrame) -> DataFrame:
     """``documents`` with every span in ``text`` replaced by its kind, as in ``[phone]``.
 
-    Documents without spans keep their text as it is, and null stays null.
+    Documents without spans keep their text as it is, and null stays null. All
+    columns come back under their names.
     """
-    found = scan(documents)
+    plain, named_back = plainly_named(documents, "text")
+    found = scan(plain)
     # Overlapping spans (a card number inside a phone number) become one mask.
     merged = F.aggregate(
         "pii_spans",
@@ -383,4 +386,4 @@ def mask(documents: DataFrame) -> DataFrame:
         lambda a: F.concat(a["out"], F.substring(F.col("text"), a["done"] + 1, F.length("text"))),
     )
     masked = F.when(F.size("pii_spans") > 0, merged).otherwise(F.col("text")).alias("text")
-    return found.select(*[masked if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    return named_back(found.select(*[masked if c == "text" else c for c in plain.columns]))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
+from .batches import plainly_named
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -294,6 +295,7 @@ def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
     otherwise push the filter into the statistics and work them out anew for
     every word.
     """
-    scored = materialize(with_statistics(documents, "text"), "quality-documents")
+    plain, named_back = plainly_named(documents, "doc_id", "text")
+    scored = materialize(with_statistics(plain, "text"), "quality-documents")
     rules = learn_rules(scored.select("doc_id", "quality_stats").join(labels.select("doc_id", "quality"), "doc_id"), "quality", **options)
-    return scored.where(~fails_limits() & verdict(rules)).select(*[f"`{c}`" for c in documents.columns])
+    return named_back(scored.where(~fails_limits() & verdict(rules)))
