@@ -9,11 +9,12 @@ reports also write their sheets.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.export import report_export, with_listing_order
+from .operators.export import check_sheet, report_export, sheet_lines, with_listing_order
 from .operators.materialize import materialize
 from .plans import backfill as B
 from .plans import captures as C
@@ -25,7 +26,9 @@ from .plans import learning as G
 from .plans import listings as L
 from .plans import search_run as R
 from .plans import springer as S
+from .plans import drift as D
 from .plans.call_list import merged_call_list as merge_call_list
+from .plans.watchlist import refreshed_watchlist
 from .session import checkpoint_dir
 from .sources import seeds
 from .sources.publish import publish_table, read_published
@@ -60,8 +63,8 @@ def _published(spark: SparkSession, table: DataFrame, name: str, partition_by: t
     return read_published(spark, path, version).select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
 
 
-def _reported(spark: SparkSession, report: DataFrame, name: str, listings: DataFrame | None = None) -> DataFrame:
-    """Write ``report`` as a sheet with its headers, in discovery order, and return its rows.
+def _sheet(spark: SparkSession, report: DataFrame, name: str, listings: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """Write ``report`` as a sheet with its headers, in discovery order, and return its rows and the sheet's path.
 
     Each run writes a new sheet below ``<checkpoint folder>/callboard/reports``.
     Reports on listing pages need ``listings`` for their order.
@@ -69,7 +72,12 @@ def _reported(spark: SparkSession, report: DataFrame, name: str, listings: DataF
     rows = materialize(report, name)
     path = f"{checkpoint_dir(spark)}/callboard/reports/{name}-{uuid.uuid4().hex}"
     report_export(rows if listings is None else with_listing_order(rows, listings), path, name)
-    return rows
+    return rows, path
+
+
+def _reported(spark: SparkSession, report: DataFrame, name: str, listings: DataFrame | None = None) -> DataFrame:
+    """The rows of ``report``, after writing its sheet."""
+    return _sheet(spark, report, name, listings)[0]
 
 
 # --- sources -----------------------------------------------------------------
@@ -79,6 +87,14 @@ def seed_scan(spark: SparkSession, base: str) -> DataFrame:
     return seeds.seed_scan(Inputs(spark, base).watchlist)
 
 
+def watchlist_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The next watch list, also written as text below ``<checkpoint folder>/callboard/watchlists``."""
+    t = Inputs(spark, base)
+    entries = materialize(refreshed_watchlist(t.watchlist, t.searches, t.listings, t.snapshots), "next-watchlist")
+    seeds.write_seed_file(entries, f"{checkpoint_dir(spark)}/callboard/watchlists/{uuid.uuid4().hex}")
+    return entries
+
+
 def search_frontier(spark: SparkSession, base: str) -> DataFrame:
     return seeds.search_frontier(Inputs(spark, base).searches)
 
@@ -188,6 +204,26 @@ def bigdata_special_issues(spark: SparkSession, base: str) -> DataFrame:
 # --- across reports ------------------------------------------------------------
 
 
+def report_exports(spark: SparkSession, base: str) -> DataFrame:
+    """All six reports as sheets, and their lines as they read back; a sheet that lost something is an error."""
+    t = Inputs(spark, base)
+    reports = {
+        "springer_seed_cfps": (S.springer_seed_cfps(t.watchlist, t.snapshots), None),
+        "springer_search_cfps": (S.springer_search_cfps(t.searches, t.listings, t.snapshots), None),
+        "elsevier_cfps": (L.elsevier_cfps(t.listings, t.snapshots), t.listings),
+        "ieee_cfps": (L.ieee_cfps(t.listings), t.listings),
+        "wiley_issues": (L.wiley_issues(t.listings), t.listings),
+        "bigdata_special_issues": (L.bigdata_special_issues(t.snapshots), None),
+    }
+    sheets = []
+    for name, (report, listings) in reports.items():
+        rows, path = _sheet(spark, report, name, listings)
+        lines = sheet_lines(spark, path)
+        check_sheet(lines, rows, name)
+        sheets.append(lines.select(F.lit(name).alias("report"), "row_no", "cells"))
+    return reduce(DataFrame.unionByName, sheets)
+
+
 def _all_cfps(t: Inputs) -> DataFrame:
     return M.all_cfps(t.watchlist, t.searches, t.listings, t.snapshots)
 
@@ -250,6 +286,11 @@ def fetch_status_by_host(spark: SparkSession, base: str) -> DataFrame:
     return C.fetch_status_by_host(t.snapshots, t.listings)
 
 
+def extraction_drift(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return D.extraction_drift(t.snapshots, t.listings)
+
+
 def capture_freshness(spark: SparkSession, base: str) -> DataFrame:
     return C.capture_freshness(Inputs(spark, base).snapshots)
 

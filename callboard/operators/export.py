@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import REPORT_HEADERS
+from .numbering import number_as_read
 
 # Discovery order of each report: seed or search page, then card.
 REPORT_ORDER: dict[str, tuple[str, ...]] = {
@@ -69,3 +70,26 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return sheet.withColumns(
         {h: F.when(F.col(h).rlike(_LIKE_NULL), F.substring(h, 2, 2**31 - 1)).otherwise(F.col(h)) for h in sheet.columns}
     )
+
+
+class SheetMismatch(ValueError):
+    """A sheet does not read back as the report it was written from."""
+
+
+def sheet_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a report written as CSV: ``row_no, cells``; row 0 holds the headers, the others follow in sheet order."""
+    sheet = read_report(spark, path)
+    header = spark.range(1).select(F.col("id").alias("row_no"), F.array(*map(F.lit, sheet.columns)).alias("cells"))
+    rows = sheet.select(F.array(*[F.col(f"`{c}`") for c in sheet.columns]).alias("cells"))
+    return header.unionByName(number_as_read(rows, "row_no", first=1))
+
+
+def check_sheet(lines: DataFrame, rows: DataFrame, report: str) -> None:
+    """Raise ``SheetMismatch`` unless ``lines`` hold the headers of ``report`` and each of ``rows``, as often as it occurs."""
+    columns, headers = zip(*REPORT_HEADERS[report])
+    expected = rows.select(F.array(*columns).alias("cells"), F.lit(1).alias("n"))
+    found = lines.select("cells", F.lit(-1).alias("n"))
+    header = lines.sparkSession.range(1).select(F.array(*map(F.lit, headers)).alias("cells"), F.lit(1).alias("n"))
+    wrong = expected.unionByName(header).unionByName(found).groupBy("cells").agg(F.sum("n").alias("n")).where("n <> 0")
+    if not wrong.isEmpty():
+        raise SheetMismatch(f"{report}: the sheet differs from the report, for example in {wrong.first()}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, form_encode
+from ..operators.numbering import number_as_read
 
 
 def seed_scan(watchlist: DataFrame) -> DataFrame:
@@ -21,17 +22,19 @@ def seed_scan(watchlist: DataFrame) -> DataFrame:
 
 
 def read_seed_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read watch-list text files (one URL per line) as ``(file, line_no, url)`` rows.
+    """A watch list kept as text, one URL per line, as the table ``(line_no, url)`` that the reports read.
 
-    Each file is read whole so that line positions are exact (a watch list is
-    a hand-kept file of journal addresses); ``line_no`` counts from 0 within
-    its file. Pass the result through ``seed_scan`` to clean it.
+    ``line_no`` counts all lines from 0, blank ones too. A line ends at a line
+    feed, a carriage return or both together; the rest of it stays as written
+    (``seed_scan`` cleans it). ``path`` is a file, or a folder written by
+    ``write_seed_file``.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return files.select("file", F.posexplode(F.split(body, r"\r?\n")).alias("line_no", "url")).withColumn(
-        "line_no", F.col("line_no").cast("bigint")
-    )
+    return number_as_read(spark.read.text(path).select(F.col("value").alias("url")), "line_no")
+
+
+def write_seed_file(watchlist: DataFrame, path: str) -> None:
+    """Write the urls of a watch list in order of ``line_no``, one per line, as text below ``path``."""
+    watchlist.orderBy("line_no").select("url").write.text(path)
 
 
 def search_frontier(searches: DataFrame) -> DataFrame:
