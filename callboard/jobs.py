@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators.export import check_sheet, report_export, sheet_lines, with_listing_order
@@ -24,14 +24,16 @@ from .plans import crawl as W
 from .plans import insights as I
 from .plans import learning as G
 from .plans import listings as L
+from .plans import priorities as P
 from .plans import search_run as R
 from .plans import springer as S
+from .plans import versions as V
 from .plans import drift as D
 from .plans.call_list import merged_call_list as merge_call_list
 from .plans.watchlist import refreshed_watchlist
 from .session import checkpoint_dir
 from .sources import seeds
-from .sources.publish import publish_table, read_published
+from .sources.publish import publish_table, read_published, spread_by_size
 from .streaming import captures as SC
 from .streaming import reports as SR
 from .sources.tables import read_table
@@ -53,13 +55,16 @@ class Inputs:
         return self._cache[name]
 
 
-def _published(spark: SparkSession, table: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``table`` as the newest version of a published table and return that version, columns in order."""
+def _published(spark: SparkSession, table: DataFrame, name: str, row_bytes: Column | None = None) -> DataFrame:
+    """Write ``table`` as the newest version of a published table and return that version, columns in order.
+
+    With ``row_bytes``, the size of a row, it is written by host.
+    """
     path = f"{checkpoint_dir(spark)}/callboard/{name}"
-    if partition_by:
-        # A few files per partition value, however many tasks there are.
-        table = table.repartition(*partition_by, F.pmod(F.col("page_id"), F.lit(8)))
-    version = publish_table(table, path, partition_by)
+    if row_bytes is None:
+        version = publish_table(table, path)
+    else:
+        version = publish_table(spread_by_size(materialize(table, name), "host", row_bytes), path, ("host",))
     return read_published(spark, path, version).select(*[F.col(f.name).cast(f.dataType) for f in table.schema])
 
 
@@ -100,10 +105,17 @@ def search_frontier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The clean capture table; rows set apart are published as ``bad-captures``."""
+    t = Inputs(spark, base)
+    rows = materialize(C.capture_rows(t.snapshots, t.listings), "captures")
+    _published(spark, C.ingest_quarantine(rows), "bad-captures")
+    return _published(spark, C.clean_captures(rows), "clean-captures", F.length("url") + 50)
+
+
+def capture_table_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly versions of both tables below ``<checkpoint folder>/callboard/monthly``, with their rows by host."""
     t = Inputs(spark, base)
-    clean = _published(spark, C.snapshot_ingest(t.snapshots, t.listings), "clean-captures", ("host",))
-    _published(spark, C.ingest_quarantine(t.snapshots, t.listings), "bad-captures")
-    return clean
+    return V.publish_months(t.snapshots, t.listings, f"{checkpoint_dir(spark)}/callboard/monthly")
 
 
 def current_captures(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +123,7 @@ def current_captures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_pages_materialize(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, C.current_pages_table(Inputs(spark, base).snapshots), "current-pages", ("host",))
+    return _published(spark, C.current_pages_table(Inputs(spark, base).snapshots), "current-pages", F.octet_length("html"))
 
 
 def seed_page_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -358,6 +370,11 @@ def pending_links(spark: SparkSession, base: str) -> DataFrame:
     return W.pending_links(t.watchlist, t.listings, t.snapshots)
 
 
+def crawl_priorities(spark: SparkSession, base: str) -> DataFrame:
+    t = Inputs(spark, base)
+    return P.crawl_priorities(t.watchlist, t.listings, t.snapshots)
+
+
 def pending_listing_pages(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     return W.pending_listing_pages(t.searches, t.listings)

@@ -29,7 +29,8 @@ def _tagged(snapshots: DataFrame, listings: DataFrame, cols: list) -> DataFrame:
 # Ingestion
 
 
-def _ingest_rows(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
+def capture_rows(snapshots: DataFrame, listings: DataFrame, *extra: F.Column) -> DataFrame:
+    """Every capture of both tables once, without its body; ``extra`` columns can be drawn from the body."""
     cols = [
         "page_id",
         "url",
@@ -37,12 +38,14 @@ def _ingest_rows(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
         "fetched_at",
         usable().alias("usable"),
         F.length("html").cast("int").alias("html_chars"),
+        *extra,
     ]
     # Replays are exact copies: one row per (source, page_id), html already reduced to its length.
     return _tagged(snapshots, listings, cols).dropDuplicates(["source", "page_id"])
 
 
-def _bad_reason() -> F.Column:
+def bad_reason() -> F.Column:
+    """Why ingestion sets a capture apart; null for good ones."""
     url_ok = F.col("url").startswith("http://") | F.col("url").startswith("https://")
     return (
         F.when(F.col("url").isNull() | ~url_ok, F.lit("url is not http(s)"))
@@ -50,15 +53,15 @@ def _bad_reason() -> F.Column:
     )
 
 
-def ingest_quarantine(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """Rows set apart by ingestion, with the reason."""
-    rows = _ingest_rows(snapshots, listings).withColumn("reason", _bad_reason())
+def ingest_quarantine(rows: DataFrame) -> DataFrame:
+    """Rows of ``capture_rows`` that ingestion sets apart, with the reason."""
+    rows = rows.withColumn("reason", bad_reason())
     return rows.where(F.col("reason").isNotNull()).select("source", "page_id", "url", "status", "reason")
 
 
 def clean_captures(rows: DataFrame) -> DataFrame:
-    """Mark each capture's ``is_current`` within its table and URL; add ``host``."""
-    good = rows.where(_bad_reason().isNull())
+    """The good rows of ``capture_rows``, with ``host`` and whether each is current within its table and URL."""
+    good = rows.where(bad_reason().isNull())
     cur = good.groupBy("source", "url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c")).select(
         "source", F.col("c.page_id").alias("page_id"), F.lit(True).alias("is_current")
     )
@@ -75,18 +78,6 @@ def clean_captures(rows: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_ingest(snapshots: DataFrame, listings: DataFrame) -> DataFrame:
-    """One clean row per distinct capture of both tables; bad rows are left to ``ingest_quarantine``."""
-    return clean_captures(_ingest_rows(snapshots, listings))
-
-
-def write_capture_table(clean: DataFrame, path: str) -> str:
-    """Write the clean capture table partitioned by host as a new published version."""
-    from ..sources.publish import publish_table
-
-    return publish_table(clean, path, partition_by=("host",))
-
-
 # ---------------------------------------------------------------------------
 # Current captures
 
@@ -103,13 +94,6 @@ def current_pages_table(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def write_current_pages(pages: DataFrame, path: str) -> str:
-    """Publish the current-pages table partitioned by host; readers switch only once it is complete."""
-    from ..sources.publish import publish_table
-
-    return publish_table(pages, path, partition_by=("host",))
-
-
 def snapshot_sample_audit(snapshots: DataFrame, rate: float = 0.01) -> DataFrame:
     """A repeatable sample of usable current pages: a URL is in iff its hash falls below the rate.
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import url_origin
 
 
 def usable(status: str = "status", html: str = "html") -> Column:
@@ -42,21 +41,6 @@ def current_keys(captures: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def current_pages(captures: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
-    """Usable current captures with their body: ``url, page_id, fetched_at, html, *columns``.
-
-    URLs whose current capture failed are left out, even if an older capture
-    succeeded. Replayed rows are reduced to one.
-    """
-    current = current_keys(captures).where("usable").select("page_id")
-    bodies = captures.where(usable()).select("page_id", "url", "fetched_at", "html", *columns)
-    return bodies.join(current, "page_id", "left_semi").dropDuplicates(["page_id"])
-
-
-def with_origin(df: DataFrame, url: str = "url", name: str = "host") -> DataFrame:
-    return df.withColumn(name, url_origin(F.col(url)))
-
-
 def current_capture_summary(snapshots: DataFrame) -> DataFrame:
     """Per URL: current capture, whether it is usable, and capture and failure counts."""
     per_capture = snapshots.select(

@@ -27,6 +27,7 @@ from ..functions.text import absolute_link, is_cfp_title, url_origin
 from ..functions.times import utc_hour_start
 from ..operators.extract import explode_cards, page_udf
 from ..operators.ordered import with_previous
+from ..plans.captures import bad_reason
 from ..profiles import BDPRESS_POLLED_HOME, HOSTS, Hosts
 from ..session import checkpoint_dir, ship_package
 from ..sources.captures import usable
@@ -92,13 +93,6 @@ def stream_capture_dedup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out")
 
 
-def _bad_reason() -> F.Column:
-    url_ok = F.col("url").startswith("http://") | F.col("url").startswith("https://")
-    return F.when(F.col("url").isNull() | ~url_ok, F.lit("url is not http(s)")).when(
-        F.col("status").isNull() | (F.col("status") < 0) | (F.col("status") > 599), F.lit("status out of range")
-    )
-
-
 def start_capture_load(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Load arriving captures into ``<folder>/captures`` and bad rows into ``<folder>/quarantine``."""
 
@@ -111,7 +105,7 @@ def start_capture_load(stream: DataFrame, folder: str, available_now: bool = Tru
             "fetched_at",
             usable().alias("usable"),
             F.length("html").cast("int").alias("html_chars"),
-            _bad_reason().alias("reason"),
+            bad_reason().alias("reason"),
             F.lit(batch_id).alias("_batch"),
         )
         rows.write.mode("append").partitionBy("_batch").parquet(f"{folder}/loaded")
