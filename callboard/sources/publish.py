@@ -39,7 +39,7 @@ def publish_once(df: DataFrame, path: str, name: str, partition_by: Sequence[str
     newest version: read its versions by the names returned here.
     """
     spark = df.sparkSession
-    versions = [v for v in _versions(spark, path) if v.rpartition("-")[0] == name]
+    versions = [v for v in complete_versions(spark, path) if v.rpartition("-")[0] == name]
     if versions:
         return versions[0]
     # The random part keeps a rerun clear of files that a stopped run left behind.
@@ -58,7 +58,7 @@ def _write_version(df: DataFrame, path: str, version: str, partition_by: Sequenc
     fs.create(marker, False).close()
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the complete versions, in order."""
     fs, _, jvm = _fs(spark, path)
     folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_versions")
@@ -68,7 +68,7 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    return (_versions(spark, path) or [None])[-1]
+    return (complete_versions(spark, path) or [None])[-1]
 
 
 def read_published(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
@@ -81,6 +81,14 @@ def read_published(spark: SparkSession, path: str, version: str | None = None) -
     )
 
 
+def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All versions of a table together, for tables whose versions each add rows; empty if there are none."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/v={v}" for v in versions])
+
+
 def published_rows(spark: SparkSession, path: str, versions: Sequence[str], partition_by: str) -> DataFrame:
     """Rows of each version by value of a partition column: ``v`` (the version's name), the column and ``row_count``."""
     root = path.rstrip("/")

@@ -6,7 +6,7 @@ import pytest
 
 from callboard.plans.captures import capture_rows, clean_captures, current_pages_table
 from callboard.plans.versions import publish_months
-from callboard.sources.publish import _versions, read_published
+from callboard.sources.publish import complete_versions, read_published
 
 SNAP = "page_id bigint, url string, html string, status int, error string, fetched_at timestamp"
 A, B = "https://a.example/1", "https://B.example/2"
@@ -49,7 +49,7 @@ def test_versions_equal_tables_of_their_time(spark, tables, tmp_path):
     ends = {r.version: r.as_of.timestamp() for r in found}
     assert ends == {n: at(m).timestamp() for n, m in enumerate((12, 13, 14, 15, 17), 1)}
     for table, number in (("clean_captures", 0), ("current_pages", 1)):
-        names = _versions(spark, f"{path}/{table}")
+        names = complete_versions(spark, f"{path}/{table}")
         assert len(names) == 5
         for version, name in enumerate(names, 1):
             want = expected(*tables, datetime.fromtimestamp(ends[version], timezone.utc))[number]
@@ -62,12 +62,12 @@ def test_publishing_again_adds_only_new_months(spark, tables, tmp_path):
     path = str(tmp_path / "monthly")
     snapshots, listings = tables
     publish_months(snapshots.where(snapshots.fetched_at < at(15)), listings, path)
-    first = _versions(spark, f"{path}/clean_captures")
+    first = complete_versions(spark, f"{path}/clean_captures")
     publish_months(snapshots, listings, path)
-    second = _versions(spark, f"{path}/clean_captures")
+    second = complete_versions(spark, f"{path}/clean_captures")
     assert len(first) == 4 and second[:4] == first and len(second) == 5
     again = publish_months(snapshots.repartition(3), listings, path)
-    assert _versions(spark, f"{path}/clean_captures") == second and again.count() > 0
+    assert complete_versions(spark, f"{path}/clean_captures") == second and again.count() > 0
 
 
 def test_no_captures(spark, tables, tmp_path):
