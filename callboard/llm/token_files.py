@@ -168,7 +168,7 @@ class TextEncoder:
     are kept in two halves; words in use move on when the older half is dropped.
     """
 
-    HALF = 500_000
+    HALF = 250_000
 
     def __init__(self, tokenizer: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
