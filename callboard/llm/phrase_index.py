@@ -3,10 +3,13 @@
 ``build_index`` stores every word of the training documents as postings:
 one row per segment of documents, with the segment's terms and, term by term,
 the positions at which they occur. ``find_matches`` looks test items up in it.
-An item is searched by windows of consecutive words. In each segment a window
-starts from its rarest term; the position lists of the other terms, moved by
-their offset in the window, are intersected with it one by one. With ``slop``
-above 0 a term may also stand that many words from its place (proximity).
+An item is searched by windows of consecutive words. All windows are looked up
+together: the positions of their first terms are kept where a second term of
+such a window follows, then a third, and so on. So a segment takes about the
+same time however many items there are. With ``slop`` above 0 a term may also
+stand that many words from its place (proximity). Then each window starts from
+its rarest term, and the position lists of the other terms, moved by their
+offset in the window, are intersected with it one by one.
 
 Segments are independent, so the index is built and searched without a
 shuffle and a phrase that many documents share burdens no single task. Test
@@ -34,6 +37,9 @@ from .batches import plainly_named, slices
 from .word_arrays import cut
 
 ITEM_BLOCK_WORDS = 1_000_000
+SEGMENT_BYTES = 2 << 20
+# Segments are long rows; small row groups keep few of them in memory at a time.
+ROW_GROUPS = {"parquet.block.row.count.limit": "8"}
 
 
 def build_index(documents: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for n, batch in enumerate(slices(batches, "text")):
+        for n, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
             words = cut(batch.column("text"))
             coded = words.strings().dictionary_encode()
             codes = coded.indices.to_numpy()
@@ -65,7 +71,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     schema = "segment bigint, doc_ids array<bigint>, first array<bigint>, terms array<string>, bounds array<bigint>, positions binary"
     return materialize(
-        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "phrase-index"
+        documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "phrase-index", ROW_GROUPS
     )
 
 
@@ -76,23 +82,66 @@ class _Windows:
         words = cut(texts)
         coded = words.strings().dictionary_encode()
         codes = coded.indices.to_numpy()
-        rows, items = [], []
-        for item, (start, end) in enumerate(zip(words.first, words.first[1:])):
-            for at in range(start, max(end - length, start) + 1) if end > start else ():
-                row = np.full(length, -1, np.int32)
-                row[: min(length, end - at)] = codes[at : min(at + length, end)]
-                rows.append(row)
-                items.append(item)
-        self.terms, self.item_ids = coded.dictionary, item_ids
-        # Windows that several items share are searched once per item only
-        # where they occur.
-        self.rows = np.array(rows, np.int32).reshape(-1, length)
-        self.items = np.array(items, np.int64)
-        self.sizes = (self.rows >= 0).sum(1)
-
-
-def _search(windows: _Windows, terms: pa.Array, bounds: np.ndarray, positions: np.ndarray, first: np.ndarray, slop: int):
-    """(document, item, start, end) of each window occurrence in a segment, in word positions of the segment."""
+        sizes = np.diff(words.first)
+        n_windows = np.where(sizes > 0, np.maximum(sizes - length, 0) + 1, 0)
+        self.terms, self.item_ids = coded.dictionary, pa.array(item_ids, pa.int64())
+        self.items = np.repeat(np.arange(len(sizes)), n_windows)
+        self.sizes = np.minimum(sizes, length)[self.items]
+        starts = words.first[:-1][self.items] + np.arange(len(self.items)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+        self.rows = np.full((len(starts), length), -1, np.int32)
+        for k in range(length):
+            there = self.sizes > k
+            self.rows[there, k] = codes[starts[there] + k]
+
+    def beginnings(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1, 2, ... words: the distinct beginnings of windows, then the windows of that size and their items.
+
+        A beginning is the number of the one a word shorter, times the number
+        of terms and one, plus the last term's number, from 1.
+        """
+        steps, number = [], np.zeros(len(self.rows), np.int64)
+        for k in range(self.rows.shape[1]):
+            there = np.flatnonzero(self.sizes > k)
+            keys, number[there] = np.unique(number[there] * (len(self.terms) + 1) + self.rows[there, k] + 1, return_inverse=True)
+            full = np.flatnonzero(self.sizes == k + 1)
+            full = full[np.argsort(number[full], kind="stable")]
+            steps.append((keys, number[full], self.items[full]))
+        return steps
+
+
+Found = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _search_exact(steps: list, item_terms: pa.Array, terms: pa.Array, bounds: np.ndarray, positions: np.ndarray, first: np.ndarray) -> Found:
+    """Document, item, start and end of each window occurrence in a segment, in word positions of the segment."""
+    numbers = pc.index_in(terms, item_terms).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    at = np.zeros(len(positions), np.int64)
+    at[positions] = np.repeat(numbers, np.diff(bounds))
+    starts = np.flatnonzero(at)
+    begun = np.zeros(len(starts), np.int64)
+    found = [np.zeros((4, 0), np.int64)]
+    for k, (keys, full, items) in enumerate(steps):
+        inside = starts + k < len(at)
+        starts, begun = starts[inside], begun[inside]
+        if not len(starts) or not len(keys):
+            break
+        wanted = begun * (len(item_terms) + 1) + at[starts + k]
+        begun = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        same = keys[begun] == wanted
+        starts, begun = starts[same], begun[same]
+        low = np.searchsorted(full, begun)
+        n = np.searchsorted(full, begun, side="right") - low
+        start = np.repeat(starts, n)
+        item = items[np.repeat(low - np.cumsum(n) + n, n) + np.arange(len(start))]
+        document = np.searchsorted(first, start, side="right") - 1
+        fits = start + k + 1 <= first[document + 1]
+        found.append(np.array([document, item, start, start + k + 1])[:, fits])
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _search_near(windows: _Windows, terms: pa.Array, bounds: np.ndarray, positions: np.ndarray, first: np.ndarray, slop: int) -> Found:
+    """The same as ``_search_exact`` for windows whose words may stand up to ``slop`` words from their places."""
+    hits = [np.zeros((4, 0), np.int64)]
     local = pc.index_in(windows.terms, terms).fill_null(-1).to_numpy(zero_copy_only=False)
     rows = np.where(windows.rows >= 0, local[windows.rows], -2)
     frequency = np.diff(bounds)
@@ -115,7 +164,18 @@ def _search(windows: _Windows, terms: pa.Array, bounds: np.ndarray, positions: n
                 starts, document = starts[found], document[found]
             if not len(starts):
                 break
-        yield from ((d, windows.items[w], s, s + size) for d, s in zip(document.tolist(), starts.tolist()))
+        hits.append(np.array([document, np.full(len(starts), windows.items[w]), starts, starts + size]))
+    return tuple(np.concatenate(hits, axis=1))
+
+
+def _stretches(document: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> Found:
+    """Window occurrences with touching ones of an item, which are all of one size, joined."""
+    order = np.lexsort((start, item, document))
+    document, item, start, end = document[order], item[order], start[order], end[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (document[1:] != document[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+    last = np.append(new[1:], True)[: len(order)]
+    return document[new], item[new], start[new], end[last]
 
 
 def find_matches(index: DataFrame, items: DataFrame, length: int = 10, slop: int = 0) -> DataFrame:
@@ -128,26 +188,23 @@ def find_matches(index: DataFrame, items: DataFrame, length: int = 10, slop: int
     """
 
     def search(windows: _Windows):
+        steps, item_terms, item_ids = windows.beginnings(), windows.terms, windows.item_ids
+        windows = windows if slop else None
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = {name: batch.column(name)[i] for name in batch.schema.names}
                     bounds, first = (row[k].values.to_numpy() for k in ("bounds", "first"))
-                    positions = np.frombuffer(row["positions"].as_buffer(), np.int32)
-                    stretches: list[list[int]] = []
-                    for d, item, start, end in sorted(_search(windows, row["terms"].values, bounds, positions, first, slop)):
-                        last = stretches[-1] if stretches else None
-                        if last and last[:2] == [d, item] and start <= last[3]:
-                            last[3] = max(last[3], end)
-                        else:
-                            stretches.append([d, item, start, end])
-                    if stretches:
-                        d, item, start, end = np.array(stretches).T
+                    lists = row["terms"].values, bounds, np.frombuffer(row["positions"].as_buffer(), np.int32), first
+                    found = _search_near(windows, *lists, slop) if slop else _search_exact(steps, item_terms, *lists)
+                    d, item, start, end = _stretches(*found)
+                    if len(d):
                         columns = [
                             pa.array(np.full(len(d), row["segment"].as_py())),
                             pa.array(d),
                             row["doc_ids"].values.take(pa.array(d)),
-                            pa.array([windows.item_ids[k] for k in item], pa.int64()),
+                            item_ids.take(pa.array(item)),
                             pa.array(start - first[d]),
                             pa.array(end - first[d]),
                         ]

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from ..session import checkpoint_dir
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return the written table."""
+def materialize(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir``, with the writer's ``options``, and return the written table."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/callboard/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.parquet(path)

@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from callboard.llm import (
@@ -245,6 +246,14 @@ def test_contamination_matches_brute_force(spark, odd, empty):
     assert phrase_index.contamination(odd, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_phrase_index_keeps_little_in_memory_at_a_time(spark):
+    documents = spark.createDataFrame([(i, "a few words " * 100_000) for i in range(24)], "doc_id bigint, text string").coalesce(1)
+    index = phrase_index.build_index(documents)
+    groups = [parquet.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    assert all(m.row_group(i).num_rows <= 8 for m in groups for i in range(m.num_row_groups))
+    assert index.where(F.octet_length("positions") > 4 << 20).count() == 0 and index.select(F.explode("doc_ids")).count() == 24
+
+
 def test_proximity_allows_moved_words(spark):
     documents = spark.createDataFrame([(1, "one two extra three four")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "one two three four")], "item_id bigint, text string")
