@@ -278,5 +278,6 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, length: int = 10)
     plain, named_back = plainly_named(documents, "doc_id", "text")
     rows = plain.withColumn("row", F.xxhash64("doc_id", "text"))
     index = build_index(rows.select(F.col("row").alias("doc_id"), "text"))
-    hit = find_matches(index, items, length).select(F.col("doc_id").alias("row")).distinct()
+    # Written first, so that Spark sees how few they are and need not shuffle the texts.
+    hit = materialize(find_matches(index, items, length).select(F.col("doc_id").alias("row")).distinct(), "contaminated")
     return named_back(rows.join(hit, "row", "left_anti"))

@@ -49,6 +49,19 @@ def test_contaminated_rows_go_whatever_their_id(spark, documents, texts):
     assert phrase_index.drop_contaminated(documents, items.limit(0)).count() == 11
 
 
+def test_clean_texts_are_not_shuffled(spark, capsys):
+    rng = random.Random(9)
+    documents = spark.createDataFrame([(i, prose(rng, 4000)) for i in range(30)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, prose(rng))], "item_id bigint, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50KB")
+    try:
+        phrase_index.drop_contaminated(documents, items).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_all_stages(spark, documents, texts, tmp_path):
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id bigint, quality int")
