@@ -157,10 +157,6 @@ def capture_freshness(snapshots: DataFrame, as_of: str = AS_OF) -> DataFrame:
 # Page history
 
 
-def _usable_captures(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(usable()).dropDuplicates(["page_id"])
-
-
 def page_change_events(snapshots: DataFrame) -> DataFrame:
     """Captures whose body differs from the URL's previous successful capture.
 
@@ -190,8 +186,9 @@ def page_change_events(snapshots: DataFrame) -> DataFrame:
 
 def bdpress_issue_sightings(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """Every issue link on every successful bdpress journal-home capture; an item can hold several."""
-    caps = _usable_captures(snapshots.where(F.col("url").startswith(hosts.bdpress_home_prefix())))
-    docs = parse_pages(caps.select("page_id", "url", "fetched_at", "html"), "bdpress_home")
+    caps = snapshots.where(F.col("url").startswith(hosts.bdpress_home_prefix()) & usable())
+    # Replays are dropped after parsing, so that no page body is shuffled for it.
+    docs = parse_pages(caps.select("page_id", "url", "fetched_at", "html"), "bdpress_home").dropDuplicates(["page_id"])
     items = explode_cards(docs.select("page_id", "url", "fetched_at", "doc.items"), "items", "item_pos", "item")
     kept = ("page_id", "url", "fetched_at", "item_pos", F.col("item.deadline").alias("deadline"))
     return items.select(*kept, F.posexplode("item.links").alias("link_pos", "l")).select(
@@ -226,14 +223,12 @@ def hot_page_issue_history(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFr
 def deadline_revisions(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
     """Captures at which an update detail page moved its deadline to another date."""
     pattern = hosts.sprhub_detail_pattern()
-    caps = _usable_captures(
-        snapshots.where(F.col("url").startswith(hosts.sprhub + "/journal/") & F.col("url").rlike(pattern))
-    )
+    caps = snapshots.where(F.col("url").startswith(hosts.sprhub + "/journal/") & F.col("url").rlike(pattern) & usable())
     docs = parse_pages(caps.select("page_id", "url", "fetched_at", "html"), "sprhub_detail")
     dl = deadline_after_marker(F.col("doc.block"), DETAIL_DEADLINE_MARKERS)
     dated = docs.select("page_id", "url", "fetched_at", deadline_date(dl["deadline"]).alias("d")).where(
         F.col("d").isNotNull()
-    )
+    ).dropDuplicates(["page_id"])
     prev = with_previous(dated, "url", ["fetched_at", "page_id"], ["d"])
     return prev.where(F.col("prev_d").isNotNull() & (F.col("d") != F.col("prev_d"))).select(
         "url",
