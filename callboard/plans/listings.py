@@ -43,20 +43,20 @@ def scidirect_cards(pages: DataFrame) -> DataFrame:
     )
 
 
-def scidirect_detail_summary(details: DataFrame) -> DataFrame:
-    """``url, summary, summary_status, summary_source`` of parsed scidirect detail pages."""
+def scidirect_summary_fields() -> list[Column]:
+    """``summary, summary_status, summary_source`` of a parsed scidirect detail page (column ``doc``)."""
     s = scidirect_summary(
         F.col("doc.has_container"),
         F.col("doc.container_paras"),
         F.col("doc.first_para"),
         F.col("doc.updates_first_para"),
     )
-    return details.select(
-        "url",
-        s["summary"].alias("summary"),
-        s["status"].alias("summary_status"),
-        s["source"].alias("summary_source"),
-    )
+    return [s["summary"].alias("summary"), s["status"].alias("summary_status"), s["source"].alias("summary_source")]
+
+
+def scidirect_detail_summary(details: DataFrame) -> DataFrame:
+    """``url, summary, summary_status, summary_source`` of parsed scidirect detail pages."""
+    return details.select("url", *scidirect_summary_fields())
 
 
 def elsevier_detail_summaries(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFrame:
@@ -71,8 +71,9 @@ def elsevier_cfps(listings: DataFrame, snapshots: DataFrame, hosts: Hosts = HOST
     labelled ``fetch_error``; a card without link gets ``no_block``.
     """
     cards = materialize(elsevier_listing_cards(listings, hosts), "scidirect-cards")
-    details = parsed(snapshots, "scidirect_detail", only_urls=cards.select(F.col("link").alias("url")))
-    summaries = scidirect_detail_summary(details).withColumnRenamed("url", "link")
+    links = cards.select(F.col("link").alias("url"))
+    details = parsed(snapshots, "scidirect_detail", only_urls=links, fields=scidirect_summary_fields())
+    summaries = details.drop("page_id", "fetched_at").withColumnRenamed("url", "link")
     joined = cards.join(summaries.withColumn("fetched", F.lit(True)), "link", "left")
     return joined.select("page_id", "card_pos", *scidirect_answers())
 
