@@ -18,6 +18,9 @@ each piece is broadcast by itself. Workers hold one piece at a time next to a
 block of texts. More text gives more pieces, not larger ones. Counts of single
 words are a table that is joined to the distinct words of each block.
 
+Learning counts each block by itself and sends its sorted hashes and counts as
+arrays, cut by ranges of the hash; a task then merges one range at a time.
+
 Words are told apart by 64-bit hashes. Null and empty texts hold the end mark
 only. Repeated rows count again; rows without doc_id are learnt from and
 scored; other columns are ignored.
@@ -37,12 +40,13 @@ from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
 from .batches import slices
-from .word_arrays import mix
+from .word_arrays import mix, unmix
 
 PIECE = 4 << 20
 ENTRY_BITS = 12
 PROBES = 5
 BLOCK_BYTES = 8 << 20
+PART_BYTES = 16 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -156,58 +160,103 @@ def _cells(piece: Broadcast) -> np.ndarray:
     return np.frombuffer(handle.value, np.uint64)
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and pairs of each block of texts, with their counts."""
-    for _, tokens, sizes in token_blocks(batches):
-        for pair in (False, True):
-            keys = np.sort(pair_keys(tokens, sizes) if pair else tokens)
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            n = np.diff(np.append(first, len(keys)))
-            columns = [pa.array(keys[first].view(np.int64)), pa.array(n), pa.repeat(pa.scalar(pair), len(n))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "pair"])
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct value of the sorted ``keys`` begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+
+
+def _sliced(keys: np.ndarray, values: np.ndarray, parts: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Sorted hashes and their values cut by ``piece_starts(parts)``: the parts that have any, and their bytes."""
+    cuts = np.append(np.searchsorted(keys, piece_starts(parts)), len(keys))
+    used = np.flatnonzero(np.diff(cuts))
+    binary = lambda v: pa.array([v[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary())
+    return used, binary(keys), binary(values)
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _merged_counts(rows: pa.Table) -> pa.Table:
+    """One part of all words or pairs with their counts summed up; see ``_COUNTS``."""
+    if not len(rows):
+        return pa.table({name: pa.array([], kind) for name, kind in _COUNTS.items()})
+    pair, keys, n = rows["pair"][0].as_py(), _joined(rows["keys"], "<u8"), _joined(rows["n"], "<u4")
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    first = _runs(keys)
+    keys, n, powers = keys[first], np.add.reduceat(n, first, dtype=np.int64), np.zeros(0, np.uint8)
+    owners = keys
+    if pair:
+        keys, powers = keys[n > 1], (np.frexp(n[n > 1])[1] - 1).astype(np.uint8)
+        halves = (unmix(keys).view(np.int64) >> 32)
+        order = np.argsort(halves)
+        first = _runs(halves[order])
+        owners, n = halves[order][first], np.add.reduceat(np.int64(1) << powers[order].astype(np.int64), first) if len(first) else first
+    values = [pair, int(powers.sum()), keys.tobytes() if pair else b"", powers.tobytes(), owners.view(np.int64), n]
+    return pa.table({name: pa.array([v], kind) for (name, kind), v in zip(_COUNTS.items(), values)})
+
+
+# Hashes and powers of the stored pairs, how many entries they need, and counts by owner: of words, by their
+# hash; of pairs, the stored ones summed up by the upper half of their first word's hash.
+_COUNTS = {
+    "pair": pa.bool_(), "entries": pa.int64(), "keys": pa.binary(), "powers": pa.binary(),
+    "owners": pa.list_(pa.int64()), "amounts": pa.list_(pa.int64()),
+}
+
+
+def _counted(documents: DataFrame) -> DataFrame:
+    """All words and pairs with their counts, as arrays: a row for each part of the range of hashes."""
+    # Parts hold about equally much, however long the texts are together.
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, sizes in token_blocks(batches):
+            for pair in (False, True):
+                keys = np.sort(mix(pair_keys(tokens, sizes)) if pair else tokens)
+                first = _runs(keys)
+                n = np.diff(np.append(first, len(keys))).astype("<u4")
+                part, keys, n = _sliced(keys[first], n, parts)
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(pair), len(part)), pa.array(part), keys, n], ["pair", "part", "keys", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "pair boolean, part bigint, keys binary, n binary")
+    schema = "pair boolean, entries bigint, keys binary, powers binary, owners array<bigint>, amounts array<bigint>"
+    return materialize(counts.groupBy("pair", "part").applyInArrow(_merged_counts, schema), "ngram-counts")
 
 
 def train(documents: DataFrame, piece_bytes: int = PIECE) -> Model:
     """Learn the words and word pairs of column ``text`` of all rows."""
-    counted = documents.select("text").mapInArrow(_token_counts, "key bigint, n bigint, pair boolean")
-    counted = materialize(counted.groupBy("key", "pair").agg(F.sum("n").alias("n")).where("n > 1 or not pair"), "ngram-counts")
-    pairs = counted.where("pair").select("key", (F.length(F.bin("n")) - 1).alias("power"))
-    upper_half = F.shiftright("key", 32)
-    stored = pairs.groupBy(upper_half.alias("half")).agg(F.sum(F.pow(F.lit(2.0), "power")).alias("stored"))
-    words = counted.where("not pair").join(stored, upper_half == F.col("half"), "left")
+    counted = _counted(documents)
+    owned = counted.select("pair", F.explode(F.arrays_zip("owners", "amounts")).alias("o")).select("pair", "o.owners", "o.amounts")
+    stored = owned.where("pair").groupBy(F.col("owners").alias("half")).agg(F.sum("amounts").cast("double").alias("stored"))
+    words = owned.where("not pair").select(F.col("owners").alias("key"), F.col("amounts").alias("n"))
+    words = words.join(stored, F.shiftright("key", 32) == F.col("half"), "left")
     words = materialize(words.select("key", "n", F.least(F.coalesce("stored", F.lit(0.0)), "n").alias("stored")), "word-counts")
     size = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_entries = pairs.agg(F.coalesce(F.sum("power"), F.lit(0))).first()[0]
+    n_entries = counted.agg(F.coalesce(F.sum("entries"), F.lit(0))).first()[0]
     n_pieces = max(-(-n_entries * ENTRY_BITS // (8 * piece_bytes)), 1)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = mix(batch.column(0).to_numpy().view(np.uint64))
-            piece = np.searchsorted(piece_starts(n_pieces), keys, side="right") - 1
-            yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(keys.view(np.int64)), batch.column(1)], ["piece", "key", "power"])
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, cells = None, np.zeros(0, np.uint64)
-        done = lambda: pa.RecordBatch.from_arrays([pa.array([current]), pa.array([cells.tobytes()])], ["piece", "cells"])
-        for batch in batches:
-            owner, keys, powers = (c.to_numpy() for c in batch.columns)
-            for piece in np.unique(owner):
-                if piece != current:
-                    if current is not None:
-                        yield done()
-                    current, cells = piece, np.zeros(piece_bytes // 8, np.uint64)
-                for power in range(1, int(powers[owner == piece].max()) + 1):
-                    mine = keys[(owner == piece) & (powers >= power)].view(np.uint64)
-                    np.bitwise_or.at(cells, *entries(mine, power, len(cells)))
-        if current is not None:
-            yield done()
-
-    built = pairs.mapInArrow(spread, "piece bigint, key bigint, power int").repartition("piece").sortWithinPartitions("piece")
-    built = materialize(built.mapInArrow(build, "piece bigint, cells binary"), "count-filter")
+            for keys, powers in zip(*batch.columns):
+                columns = _sliced(np.frombuffer(keys.as_py(), "<u8"), np.frombuffer(powers.as_py(), np.uint8), n_pieces)
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *columns[1:]], ["piece", "keys", "powers"])
+
+    def build(rows: pa.Table) -> pa.Table:
+        if not len(rows):
+            return pa.table({"piece": pa.array([], pa.int64()), "cells": pa.array([], pa.binary())})
+        keys, powers, cells = _joined(rows["keys"], "<u8"), _joined(rows["powers"], "u1"), np.zeros(piece_bytes // 8, np.uint64)
+        for power in range(1, int(powers.max()) + 1):
+            np.bitwise_or.at(cells, *entries(keys[powers >= power], power, len(cells)))
+        return pa.table({"piece": rows["piece"][:1], "cells": pa.array([cells.tobytes()], pa.binary())})
+
+    built = counted.where("pair").select("keys", "powers").mapInArrow(spread, "piece bigint, keys binary, powers binary")
+    built = materialize(built.groupBy("piece").applyInArrow(build, "piece bigint, cells binary"), "count-filter")
     pieces = []
     for piece in range(n_pieces):  # the driver holds one piece at a time
-        row = built.where(F.col("piece") == piece).first()
-        cells = bytes(row["cells"]) if row else bytes(piece_bytes)
+        rows = built.where(F.col("piece") == piece).collect()
+        cells = bytes(rows[0]["cells"]) if rows else bytes(piece_bytes)
         pieces.append(documents.sparkSession.sparkContext.broadcast(cells))
     return Model(pieces, words, size[1], size[0])
 

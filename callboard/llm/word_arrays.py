@@ -49,6 +49,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def unmix(h: np.ndarray) -> np.ndarray:
+    """What ``mix`` got."""
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(pow(0xC4CEB9FE1A85EC53, -1, 1 << 64))
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(pow(0xFF51AFD7ED558CCD, -1, 1 << 64))
+    return h ^ (h >> np.uint64(33))
+
+
 def cut(texts: pa.Array) -> Words:
     """Words of an Arrow string array; null texts have none."""
     texts = texts.fill_null("").cast(pa.large_string())

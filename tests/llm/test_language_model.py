@@ -6,9 +6,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from callboard.llm import language_model as M
+from callboard.llm.word_arrays import mix, unmix
 
 SCHEMA = "doc_id bigint, text string, score int, block string"
 
@@ -90,3 +92,17 @@ def test_filter_never_loses_an_entry(spark):
     found = M.stored_counts(model.pieces, M.pair_keys(hashes, sizes))
     own = tokens(texts[-1][0])
     assert all(power >= exact[pair].bit_length() - 1 for power, pair in zip(found.tolist(), zip([None, *own], own)))
+
+
+def test_counts_are_sent_as_arrays(spark, monkeypatch):
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 1000, np.uint64) * np.uint64(2) + np.uint64(1)
+    assert (unmix(mix(keys)) == keys).all()
+    frame = spark.createDataFrame(rows(200), SCHEMA)
+    whole = M.train(frame)
+    monkeypatch.setattr(M, "PART_BYTES", 5_000)
+    size = sum(len((text or "").encode()) for _, text, *_ in rows(200))
+    assert 2 < M._counted(frame).count() <= 2 * (size // 5_000 + 1)  # thousands of words and pairs
+    parted = M.train(frame)
+    assert (whole.n_tokens, whole.n_words) == (parted.n_tokens, parted.n_words)
+    assert [p.value for p in whole.pieces] == [p.value for p in parted.pieces]
+    assert sorted(whole.words.collect()) == sorted(parted.words.collect())
