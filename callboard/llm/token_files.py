@@ -169,6 +169,7 @@ class TextEncoder:
     """
 
     HALF = 250_000
+    TOGETHER = 200
 
     def __init__(self, tokenizer: str, by_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -178,10 +179,21 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.plain_end = Memo(self.ends_plainly)
+        zero = self.own.encode("\0", add_special_tokens=False).ids
+        self.zero = zero[0] if len(zero) == 1 else -1
 
     def encode_all(self, text: str) -> bytes:
         return np.array(self.own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, from one text of all words with zero bytes between them; much faster than word by word."""
+        ids = np.array(self.own.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self.zero)
+        if len(ends) != len(words) - 1:  # a word holds a zero byte itself
+            return [self.encode_all(w) for w in words]
+        starts, data = [0, *(4 * ends + 4).tolist()], ids.tobytes()
+        return [data[a:b] for a, b in zip(starts, [*(4 * ends).tolist(), len(data)])]
+
     @staticmethod
     def ends_plainly(letter: str) -> bool:
         """Whether ``letter`` is one and its normal, lower-cased form also ends with one (a mark would join what follows)."""
@@ -200,10 +212,10 @@ class TextEncoder:
         marked = [w for w in fresh if w[-1:] in (",", ".") and len(w) > 1 and self.plain_end[w[-2]]]
         needed = (fresh.difference(marked) | {w[:-1] for w in marked} | {",", "."}) - self.known.keys()
         self.known.update((w, self.older[w]) for w in needed & self.older.keys())
-        # New words go to the library together, which is faster than one by one.
         plain = list(needed - self.known.keys())
-        for word, found in zip(plain, self.own.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for start in range(0, len(plain), self.TOGETHER):
+            portion = plain[start : start + self.TOGETHER]
+            self.known.update(zip(portion, self.encode_words(portion)))
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         return [b"".join(map(self.known.__getitem__, w)) + end for w in words]

@@ -187,6 +187,27 @@ def test_word_ends_keep_the_library_ids():
         assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids + [1] for e in expected]
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the tokenizer files")
+def test_new_words_go_to_the_library_in_small_portions():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read(), by_word=True)
+    own, sizes = encoder.own, []
+
+    class Library:
+        def encode(self, text, **options):
+            return own.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(map(len, texts)))
+            return own.encode_batch_fast(texts, **options)
+
+    encoder.own = Library()
+    # Made-up words, some with zero bytes and marks.
+    texts = [" ".join(f"w{i}x{k}é" for i in range(3000)) for k in range(2)] + ["a\0b \0 c\0\0 \u0301d <|endoftext|> e!\0, \0."]
+    assert encoder.encode(texts, 1) == [encoder.encode_all(t) + b"\1\0\0\0" for t in texts]
+    assert max(sizes) < 10_000
+
+
 def test_token_counts_match_the_library(odd, empty):
     own = library("byte_bpe_50k.json")
     found = token_counts.count_tokens(odd, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), limit=5).collect()
