@@ -5,7 +5,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import functions as F
 
-from callboard.operators.extract import PAGES_AT_ONCE, page_udf
+from callboard.operators.extract import PAGES_AT_ONCE, page_udf, parse_pages
 from callboard.plans.pages import parsed
 
 PAGE = "<html><body><p>call {}</p><a href='/x'>x</a></body></html>"
@@ -33,3 +33,13 @@ def test_bodies_are_not_shuffled(spark, capsys):
     assert found == {f"u{i}": (160 + i, f"call {160 + i}") for i in range(10) if i != 2}
     shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node and "Input" in node]
     assert shuffles and not any("html" in node.split("Arguments")[0] for node in shuffles)
+
+
+def test_tables_send_few_bodies_to_python_at_a_time(spark, capsys):
+    pages = parse_pages(spark.createDataFrame([(1, PAGE.format(1)), (2, None)], "page_id int, html string"), "generic")
+    found = {r.page_id: r.doc for r in pages.collect()}
+    assert found[1].hrefs == ["/x"] and found[1].paragraphs[0].text_outer == "call 1"
+    assert found[2].asDict() == {"paragraphs": None, "hrefs": None}
+    pages.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
