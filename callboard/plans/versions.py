@@ -77,7 +77,8 @@ def publish_months(snapshots: DataFrame, listings: DataFrame, path: str) -> Data
     spans = _current_spans(captures.where("source = 'snapshots'")).select("page_id", "until")
     bodies = snapshots.where(usable()).select("url", url_origin("url").alias("host"), "page_id", "fetched_at", "html")
     pages = bodies.join(spans, "page_id").dropDuplicates(["page_id"]).withColumn("month", _month("fetched_at"))
-    pages = materialize(pages, "pages-by-month")
+    # Laid out for writing by host once; every month's table then is a filter without a shuffle of bodies.
+    pages = materialize(spread_by_size(materialize(pages, "pages-by-month"), "host", F.octet_length("html")), "pages-by-host")
 
     names: dict[str, list[str]] = {CLEAN: [], CURRENT: []}
     for month, fingerprint in fingerprints.items():
@@ -90,7 +91,6 @@ def publish_months(snapshots: DataFrame, listings: DataFrame, path: str) -> Data
         rows = spread_by_size(rows, "host", F.length("url") + 50)
         names[CLEAN].append(publish_once(rows, f"{path}/{CLEAN}", name, ("host",)))
         rows = pages.where((F.col("month") <= month) & current).drop("month", "until")
-        rows = spread_by_size(rows, "host", F.octet_length("html"))
         names[CURRENT].append(publish_once(rows, f"{path}/{CURRENT}", name, ("host",)))
 
     listed = [(t, v, n, _end_of(m)) for t, vs in names.items() for n, (m, v) in enumerate(zip(fingerprints, vs), 1)]

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from callboard.plans import versions
 from callboard.plans.captures import capture_rows, clean_captures, current_pages_table
 from callboard.plans.versions import publish_months
 from callboard.sources.publish import complete_versions, read_published
@@ -70,6 +71,13 @@ def test_publishing_again_adds_only_new_months(spark, tables, tmp_path):
     assert complete_versions(spark, f"{path}/clean_captures") == second and again.count() > 0
 
 
+def test_bodies_are_laid_out_once_for_all_months(tables, tmp_path, monkeypatch):
+    spread, own = [], versions.spread_by_size
+    monkeypatch.setattr(versions, "spread_by_size", lambda table, *args: spread.append("html" in table.columns) or own(table, *args))
+    publish_months(*tables, str(tmp_path / "monthly"))
+    assert spread.count(True) == 1
+
+
 def test_no_captures(spark, tables, tmp_path):
     snapshots, listings = (t.limit(0) for t in tables)
     assert publish_months(snapshots, listings, str(tmp_path / "none")).collect() == []
