@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from callboard.operators.extract import PAGES_AT_ONCE, page_udf, parse_pages
-from callboard.plans.pages import parsed
+from callboard.plans.pages import _likely, parsed
 
 PAGE = "<html><body><p>call {}</p><a href='/x'>x</a></body></html>"
 
@@ -43,3 +43,14 @@ def test_tables_send_few_bodies_to_python_at_a_time(spark, capsys):
     pages.explain()
     plan = capsys.readouterr().out
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_map_of_wanted_pages_is_built_after_its_shuffle(spark, capsys):
+    captures = spark.range(0, 4000).withColumnRenamed("id", "page_id")
+    likely = _likely(captures, captures.where("page_id % 2 = 0"))
+    found = {r.page_id for r in likely.collect()}
+    assert found >= set(range(0, 4000, 2)) and len(found) < 2100
+    likely.explain()
+    lines = capsys.readouterr().out.split("Initial Plan")[-1].splitlines()
+    place = lambda text: next(i for i, line in enumerate(lines) if text in line)
+    assert place("partial_bitmap_construct_agg") < place("Exchange hashpartitioning(part")  # what runs first stands below
