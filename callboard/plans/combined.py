@@ -244,6 +244,8 @@ def near_duplicate_titles_per_journal_from(cfps: DataFrame, threshold: float = 0
     words = per_link.select(
         "journal", "link", F.array_distinct(title_words(F.col("norm_title"))).alias("words")
     ).withColumn("n", F.size("words")).where(F.col("n") > 0)
+    # The words are read six times below; without this, so are the reports.
+    words = materialize(words, "title-words")
     posting = words.select("journal", "link", "n", F.explode("words").alias("word"))
     freq = posting.groupBy("journal", "word").agg(F.count("*").alias("freq"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1
