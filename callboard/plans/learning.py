@@ -57,9 +57,9 @@ def labelled_update_titles(snapshots: DataFrame, hosts: Hosts = HOSTS) -> DataFr
         )
         .where(F.col("title").isNotNull())
     )
-    details = sprhub_detail_pages(snapshots, hosts)
     dl = deadline_after_marker(F.col("doc.block"), DETAIL_DEADLINE_MARKERS)
-    labels = details.select(F.col("url").alias("link"), (dl["status"] == "ok").cast("double").alias("label"))
+    details = sprhub_detail_pages(snapshots, hosts, [(dl["status"] == "ok").cast("double").alias("label")])
+    labels = details.select(F.col("url").alias("link"), "label")
     return cards.join(labels, "link", "left")
 
 

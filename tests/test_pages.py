@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from callboard.operators.extract import PAGES_AT_ONCE, page_udf, parse_pages
-from callboard.plans.pages import _likely, parsed
+from callboard.plans.pages import _likely, parsed, sprhub_detail_pages
 
 PAGE = "<html><body><p>call {}</p><a href='/x'>x</a></body></html>"
 
@@ -54,3 +54,10 @@ def test_map_of_wanted_pages_is_built_after_its_shuffle(spark, capsys):
     lines = capsys.readouterr().out.split("Initial Plan")[-1].splitlines()
     place = lambda text: next(i for i, line in enumerate(lines) if text in line)
     assert place("partial_bitmap_construct_agg") < place("Exchange hashpartitioning(part")  # what runs first stands below
+
+
+def test_detail_pages_give_only_the_fields_asked_for(spark):
+    row = (1, "https://link.sprhub.example/journal/1000001/updates/30000000165", PAGE.format(1), 200, datetime(2026, 1, 1))
+    captures = spark.createDataFrame([row], "page_id bigint, url string, html string, status int, fetched_at timestamp")
+    pages = sprhub_detail_pages(captures, fields=[F.col("doc.page_paras").alias("paras")])
+    assert [r.asDict() for r in pages.collect()] == [{"page_id": 1, "url": row[1], "fetched_at": row[4], "paras": ["call 1"]}]
