@@ -46,6 +46,8 @@ PIECE = 4 << 20
 ENTRY_BITS = 12
 PROBES = 5
 BLOCK_BYTES = 8 << 20
+# Hashing a text takes some thirty times its size in memory.
+SLICE_BYTES = 1 << 20
 PART_BYTES = 16 << 20
 
 _SPACE = np.zeros(256, bool)
@@ -84,7 +86,7 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """About ``BLOCK_BYTES`` of texts at a time: the other columns, the tokens' hashes and each text's number of them."""
     rest, tokens, sizes, read = [], [], [], 0
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text", SLICE_BYTES):
         texts = batch.column(batch.schema.get_field_index("text"))
         found, counts = token_hashes(texts)
         rest.append(pa.Table.from_batches([batch]).drop_columns("text"))
@@ -174,7 +176,10 @@ def _sliced(keys: np.ndarray, values: np.ndarray, parts: int) -> tuple[np.ndarra
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    parts = column.cast(pa.large_binary()).combine_chunks()
+    _, ends, data = parts.buffers()
+    ends = np.frombuffer(ends, np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind) if data else np.zeros(0, kind)
 
 
 def _merged_counts(rows: pa.Table) -> pa.Table:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -106,3 +107,12 @@ def test_counts_are_sent_as_arrays(spark, monkeypatch):
     assert (whole.n_tokens, whole.n_words) == (parted.n_tokens, parted.n_words)
     assert [p.value for p in whole.pieces] == [p.value for p in parted.pieces]
     assert sorted(whole.words.collect()) == sorted(parted.words.collect())
+
+
+def test_hashing_texts_takes_little_memory():
+    texts = pa.array([f"word{i} and others " * 500 for i in range(1000)])
+    tracemalloc.start()
+    blocks = sum(len(rest) for rest, *_ in M.token_blocks(iter([pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts})])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks == 1000 and peak < 8 * texts.nbytes
