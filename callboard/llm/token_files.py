@@ -30,12 +30,15 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +49,8 @@ MAGIC = b"PFR1"
 BLOCK = 256
 PERCENTILE = 90
 RECORDS_PER_FILE = 16
+RECORD_BYTES = 4 << 20
+LATIN = [n for n in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(n).isalpha()]
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -162,10 +167,12 @@ def read_records(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class TextEncoder:
     """Ids by the tokenizers library, as little-endian unsigned 32-bit integers.
 
-    With ``by_word`` the tokenizer must drop white space and part letters from
-    punctuation: texts are then cut at spaces and line ends, commas and full
-    stops are cut off words, and each distinct cut is encoded once. Known words
-    are kept in two halves; words in use move on when the older half is dropped.
+    With ``by_word`` the tokenizer must drop white space, part letters from
+    punctuation and keep runs of letters whole: texts are then cut at spaces and
+    line ends, commas and full stops are cut off words, and each distinct cut is
+    encoded once. Cuts of Latin letters alone go straight to the tokenizer's
+    model. Known cuts are kept as arrays; of more than two halves the half that
+    was used last stays.
     """
 
     HALF = 250_000
@@ -176,11 +183,19 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.own, self.by_word = Tokenizer.from_str(tokenizer), by_word
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.used, self.turn = np.zeros(0, np.int64), 0
         self.plain_end = Memo(self.ends_plainly)
         zero = self.own.encode("\0", add_special_tokens=False).ids
         self.zero = zero[0] if len(zero) == 1 else -1
+        self.model, self.letters = self.own.model, self._letters() if by_word else {}
+        self.only_letters = re.compile(f"[{''.join(map(chr, self.letters))}]+").fullmatch if self.letters else lambda word: None
+
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter before its model sees it."""
+        normal, parted = self.own.normalizer, self.own.pre_tokenizer
+        pieces = {c: parted.pre_tokenize_str(normal.normalize_str(c) if normal else c) for c in map(chr, LATIN)}
+        return {ord(c): found[0][0] for c, found in pieces.items() if len(found) == 1}
 
     def encode_all(self, text: str) -> bytes:
         return np.array(self.own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -199,26 +214,64 @@ class TextEncoder:
         """Whether ``letter`` is one and its normal, lower-cased form also ends with one (a mark would join what follows)."""
         return letter.isalpha() and all(unicodedata.normalize(form, letter).lower()[-1].isalpha() for form in ("NFC", "NFKC"))
 
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words that consist of ``letters``."""
+        tokenize = self.model.tokenize
+        return [array("I", [t.id for t in tokenize(w)]).tobytes() for w in " ".join(words).translate(self.letters).split(" ")]
+
+    def encode_new(self, cuts: list[str]) -> dict[str, bytes]:
+        """Ids of cuts, and of what they consist of where they end with a comma or full stop."""
+        marked = [w for w in cuts if w[-1:] in (",", ".") and len(w) > 1 and self.plain_end[w[-2]]]
+        needed = set(cuts).difference(marked).union(w[:-1] for w in marked) | {",", "."}
+        letters = [w for w in needed if self.only_letters(w)]
+        found = {}
+        for words, encode in ((letters, self.encode_letters), (list(needed.difference(letters)), self.encode_words)):
+            for start in range(0, len(words), self.TOGETHER):
+                portion = words[start : start + self.TOGETHER]
+                found.update(zip(portion, encode(portion)))
+        for word in marked:
+            found[word] = found[word[:-1]] + found[word[-1]]
+        return found
+
+    def look_up(self, cuts: pa.Array) -> np.ndarray:
+        """The place of each of some distinct cuts among the known ones; new cuts are added."""
+        if len(self.known) > 2 * self.HALF:
+            last = pa.array(np.argsort(self.used, kind="stable")[-self.HALF :])
+            self.known, self.ids, self.used = self.known.take(last), self.ids.take(last), self.used[last]
+        found = pc.index_in(cuts, value_set=self.known)
+        at = found.fill_null(0).to_numpy().copy()
+        if found.null_count:
+            fresh = cuts.filter(found.is_null()).to_pylist()
+            new = self.encode_new(fresh)
+            place = dict(zip(new, range(len(self.known), len(self.known) + len(new))))
+            at[found.is_null().to_numpy(zero_copy_only=False)] = [place[w] for w in fresh]
+            ends = np.cumsum([0, *map(len, new.values())], dtype=np.int64) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(new.values()), "<u4"))
+            self.known, self.ids = pa.concat_arrays([self.known, pa.array(new, pa.string())]), pa.concat_arrays([self.ids, ids])
+            self.used = np.append(self.used, np.zeros(len(new), np.int64))
+        self.turn += 1
+        self.used[at] = self.turn
+        return at
+
+    def encode_array(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each text has, and the ids of all texts; ``end_id`` follows each text."""
+        texts = texts.fill_null("")
+        if not self.by_word:
+            found = [self.encode_all(t) + end_id.to_bytes(4, "little") for t in texts.to_pylist()]
+            return np.array([len(f) // 4 for f in found], np.int64), np.frombuffer(b"".join(found), "<u4")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        places = self.look_up(coded.dictionary)[coded.indices.to_numpy()]
+        lasts = np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)
+        ids = pa.concat_arrays([self.ids, pa.array([[end_id]], self.ids.type)])
+        ids = ids.take(pa.array(np.insert(places, lasts, len(self.ids))))
+        ends = ids.offsets.to_numpy()[lasts + np.arange(1, len(texts) + 1)]
+        return np.diff(ends, prepend=0), ids.flatten().to_numpy()
+
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """Ids of each text, followed by ``end_id``."""
-        end = end_id.to_bytes(4, "little")
-        if not self.by_word:
-            return [self.encode_all(t) + end for t in texts]
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        cuts = set().union(*words)
-        fresh = cuts - self.known.keys()
-        if len(self.known) + len(fresh) > self.HALF:
-            self.older, self.known, fresh = self.known, {}, cuts
-        marked = [w for w in fresh if w[-1:] in (",", ".") and len(w) > 1 and self.plain_end[w[-2]]]
-        needed = (fresh.difference(marked) | {w[:-1] for w in marked} | {",", "."}) - self.known.keys()
-        self.known.update((w, self.older[w]) for w in needed & self.older.keys())
-        plain = list(needed - self.known.keys())
-        for start in range(0, len(plain), self.TOGETHER):
-            portion = plain[start : start + self.TOGETHER]
-            self.known.update(zip(portion, self.encode_words(portion)))
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-        return [b"".join(map(self.known.__getitem__, w)) + end for w in words]
+        counts, ids = self.encode_array(pa.array(texts, pa.string()), end_id)
+        return [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -234,11 +287,9 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     json.loads(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = encoder(tokenizer, by_word).encode(texts, end_id)
-            counts = np.array([len(f) // 4 for f in found], np.int64)
-            record = encode_record(batch.column("doc_id").to_pylist(), counts, np.frombuffer(b"".join(found), "<u4"))
+        for batch in slices(batches, "text", RECORD_BYTES):
+            counts, ids = encoder(tokenizer, by_word).encode_array(batch.column("text"), end_id)
+            record = encode_record(batch.column("doc_id").to_pylist(), counts, ids)
             yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], ["record"])
 
     keys = ("doc_id", "text_hash")

@@ -208,6 +208,28 @@ def test_new_words_go_to_the_library_in_small_portions():
     assert max(sizes) < 10_000
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the tokenizer files")
+def test_words_of_letters_go_straight_to_the_model():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read(), by_word=True)
+    encoder.HALF = 2000  # so that known words are dropped on the way
+    own, encoder.own = encoder.own, None
+    sent = []
+
+    def encode_words(words):
+        sent.extend(words)
+        return [np.array(own.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+
+    encoder.encode_words = encode_words
+    rng = random.Random(4)
+    for _ in range(9):
+        texts = [" ".join("".join(rng.choice("abcdeÉßÿXYZ") for _ in range(rng.randint(1, 9))) for _ in range(300)) + ", end." for _ in range(5)]
+        expected = [own.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+        assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts, 1)] == expected
+        assert len(encoder.known) < 2 * encoder.HALF + 1600
+    assert set(sent) == {",", "."}
+
+
 def test_token_counts_match_the_library(odd, empty):
     own = library("byte_bpe_50k.json")
     found = token_counts.count_tokens(odd, os.path.join(TOKENIZERS, "byte_bpe_50k.json"), limit=5).collect()
