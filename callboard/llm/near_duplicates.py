@@ -51,6 +51,8 @@ TABLE_BITS, CHUNK = 16, 1024
 # Texts that buckets ask for, as bits of a fixed table.
 WANTED_BITS = 25
 COMPARE_BLOCK = 256
+# Cutting and hashing a text takes some fifty times its size in memory.
+SLICE_BYTES = 1 << 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +89,7 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n = np.zeros(1 << TABLE_BITS, np.int64), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             _, h, _ = shingles(cut(batch.column("text")))
             table += np.bincount(h >> (32 - TABLE_BITS), minlength=len(table))
             n += batch.num_rows
@@ -178,7 +180,7 @@ def signatures(documents: DataFrame, idf: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(float(idf.min()), float(idf.max()))
         multiply = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             words = cut(batch.column("text"))
             text, h, count = shingles(words)
             weight = count * idf[h >> (32 - TABLE_BITS)]
@@ -227,7 +229,7 @@ def shingle_sets(documents: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = wanted.value, set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             fresh = {}
             for i, key in enumerate(text_keys(cut(batch.column("text")))):
                 at = int.from_bytes(key[:4], "big") >> (32 - WANTED_BITS)

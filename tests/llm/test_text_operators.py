@@ -8,11 +8,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
@@ -322,6 +324,25 @@ def test_near_duplicates_form_classes(spark, odd, empty):
     assert near_duplicates.classes(empty).count() == 0
 
 
+def test_sampling_texts_takes_little_memory(spark):
+    texts = pa.array([f"word{i} and others " * 500 for i in range(1000)])
+
+    class Texts:
+        """Runs a task's function here, so that its memory can be seen."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run(iter([pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts})]))
+
+    tracemalloc.start()
+    rows = sum(len(b) for b in near_duplicates.signatures(Texts(), np.linspace(1, 1.3, 1 << 16, dtype=np.float32)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1000 and peak < 8 * texts.nbytes
+
+
 def test_toxicity_learns_a_pair():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 2, (2000, 6)).astype(np.float32)
