@@ -1,5 +1,7 @@
 """Plan shape: one Python parse per page kind, no cartesian products, filters reach the scan."""
 
+import re
+
 import pytest
 
 from callboard import jobs
@@ -31,3 +33,14 @@ def test_search_report_final_plan_is_short(spark, data_dir):
     tree = _plan(jobs.springer_search_cfps(spark, f"{data_dir}/sf0.001")).split("\n\n")[0]
     assert tree.count("ArrowEvalPython") == 1
     assert tree.count("Scan parquet") <= 6
+
+
+@pytest.mark.parametrize("name", ["springer_navigation", "seed_page_pairs", "watchlist_health"])
+def test_no_page_body_is_shuffled(spark, data_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not [columns for columns in shuffled if "html#" in columns]
