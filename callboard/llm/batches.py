@@ -39,7 +39,10 @@ class Memo(dict):
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that column ``text`` holds about ``max_bytes`` at most (a longer text stands alone)."""
+    """The batches cut so that column ``text`` holds about ``max_bytes`` at most (a longer text stands alone).
+
+    Workers live on between tasks: what Arrow keeps of past batches goes back to the system after each.
+    """
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         start = size = 0
@@ -50,3 +53,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 2
             size += n
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from .batches import Memo, slices
 
 SPACE = "▁"
+SLICE_BYTES = 1 << 20
 
 
 class PieceModel:
@@ -206,7 +207,7 @@ def encode(frame: DataFrame, text: str, model_file: str, decoded: bool = False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(content)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             codes = [model.encode(t.as_py() or "") for t in batch.column(batch.schema.get_field_index(text))]
             ends = np.cumsum([0, *(len(c) // 4 for c in codes)], dtype=np.int32)
             values = np.frombuffer(b"".join(codes), "<i4")

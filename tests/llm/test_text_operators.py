@@ -18,6 +18,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callboard.llm import (
     chat,
@@ -343,6 +344,37 @@ def test_sampling_texts_takes_little_memory(spark):
     assert rows == 1000 and peak < 8 * texts.nbytes
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the tokenizer files")
+def test_encoding_texts_takes_little_memory():
+    texts = pa.array([f"word{i} and others " * 500 for i in range(1000)])
+
+    class Texts:
+        """Runs a task's function here, so that its memory can be seen."""
+
+        columns, schema = ["text"], StructType()
+
+        def drop(self, *columns):
+            return self
+
+        def toDF(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            self.run = run
+            return self
+
+    def encoded():
+        batches = iter([pa.RecordBatch.from_pydict({"other_0": texts})])
+        return sum(len(b) for b in piece_bpe.encode(Texts(), "text", os.path.join(TOKENIZERS, "piece_bpe_32k.model")).run(batches))
+
+    encoded()  # the model and its known words stay in memory
+    tracemalloc.start()
+    rows = encoded()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1000 and peak < texts.nbytes
+
+
 def test_toxicity_learns_a_pair():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 2, (2000, 6)).astype(np.float32)
